@@ -14,6 +14,7 @@ Messages are unkeyed and UTF-8 JSON, as the quote producers write them.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -22,26 +23,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quoteflow.schemas import TOPIC_RECORD
+from quoteflow.sources import fs
 
 
 @dataclass(frozen=True)
 class Topic:
     """Where a topic lives: ``name``, Spark ``format`` and connection ``options``.
 
-    For ``format="parquet"`` the ``path`` is the topic's root folder.
+    For ``format="parquet"`` the ``path`` is the topic's root folder; its
+    records are the Parquet files of its writers' sub-folders, or, with
+    ``files``, the files directly under ``path`` whose name matches that glob
+    (a stored table of records read as a topic).
     """
 
     name: str
     format: str = "kafka"
     options: dict = field(default_factory=dict)
     path: str | None = None
+    files: str | None = None
 
     @property
     def is_kafka(self) -> bool:
         return self.format == "kafka"
 
-    def _files_glob(self) -> str:
-        return f"{self.path.rstrip('/')}/*/"
+    def _files_location(self) -> tuple[str, dict]:
+        if self.files:
+            return self.path, {"pathGlobFilter": self.files}
+        return f"{self.path.rstrip('/')}/*/", {}
 
     # ---- reading -------------------------------------------------------
     def read(self, spark: SparkSession, starting: str = "earliest") -> DataFrame:
@@ -51,10 +59,17 @@ class Topic:
                 spark.read.format("kafka").options(**self.options)
                 .option("subscribe", self.name).option("startingOffsets", starting).load()
             )
-        return spark.read.schema(_FILE_RECORD).parquet(self._files_glob())
+        location, opts = self._files_location()
+        return spark.read.schema(_FILE_RECORD).options(**opts).parquet(location)
 
-    def read_stream(self, spark: SparkSession, starting: str = "latest", **source_options: str) -> DataFrame:
-        """The topic as a stream. A fresh query starts at ``starting``; a restarted one at its checkpoint."""
+    def read_stream(self, spark: SparkSession, starting: str = "latest", checkpoint: str | None = None,
+                    **source_options: str) -> DataFrame:
+        """The topic as a stream. A fresh query starts at ``starting``; a restarted one at its checkpoint.
+
+        A folder-backed topic has no offsets; "latest" there means that files
+        present when the query first starts on ``checkpoint`` are never read.
+        The start time is kept in a marker beside the checkpoint.
+        """
         if self.is_kafka:
             reader = (
                 spark.readStream.format("kafka").options(**self.options)
@@ -63,10 +78,17 @@ class Topic:
             for key, value in source_options.items():
                 reader = reader.option(key, value)
             return reader.load()
-        reader = spark.readStream.schema(_FILE_RECORD)
+        location, opts = self._files_location()
+        reader = spark.readStream.schema(_FILE_RECORD).options(**opts)
         for key, value in source_options.items():
             reader = reader.option(key, value)
-        return reader.parquet(self._files_glob())
+        records = reader.parquet(location)
+        if starting == "latest" and checkpoint is not None:
+            start_ms = _start_marker(spark, checkpoint)
+            if start_ms is not None:
+                modified = F.unix_millis(F.col("_metadata.file_modification_time"))
+                records = records.where(modified > F.lit(start_ms)).select(*_FILE_RECORD.fieldNames())
+        return records
 
     # ---- writing -------------------------------------------------------
     def publish(self, values: DataFrame) -> None:
@@ -94,6 +116,19 @@ class Topic:
 _FILE_RECORD = TOPIC_RECORD
 
 
+def _start_marker(spark: SparkSession, checkpoint: str) -> int | None:
+    """The first-start time of a "latest" query on ``checkpoint`` (written on its first start)."""
+    marker = f"{checkpoint.rstrip('/')}-start"
+    text = fs.read_text(spark, marker)
+    if text is not None:
+        return int(text)
+    if fs.exists(spark, checkpoint):
+        return None
+    now_ms = int(time.time() * 1000)
+    fs.write_text(spark, marker, str(now_ms))
+    return now_ms
+
+
 def _as_records(values: DataFrame, topic: str) -> DataFrame:
     value = F.col("value")
     if dict(values.dtypes)["value"] != "binary":
