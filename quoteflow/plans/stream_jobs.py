@@ -159,3 +159,74 @@ def restarted_window_means(spark: SparkSession, folder: str, delay: str = DELAY)
     ).agg(F.avg(CLOSE).alias(MEAN_CLOSE))
     return means.select(ASSET, F.col("window.start").alias("window_start"),
                         F.col("window.end").alias("window_end"), MEAN_CLOSE)
+
+
+# ---------------------------------------------------------------------------
+# Other streams over the quote topic and the request feed
+
+
+def running_mean_close(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Mean close and message count per asset over the whole topic, as kept by the update stream."""
+    from quoteflow.streaming.running_mean import current_means, start_running_means
+
+    out = out or work_dir(spark, "running_means")
+    start_running_means(spark, ticks_topic(folder), f"{out}/updates", f"{out}/checkpoint").awaitTermination()
+    return current_means(spark, f"{out}/updates")
+
+
+def score_tick_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every quote message with a finite volume, scored by the recipe model, through a resumable stream."""
+    from quoteflow.model.linear import LinearModel
+    from quoteflow.streaming.scoring import start_tick_scoring
+
+    out = out or work_dir(spark, "scored_ticks")
+    model = LinearModel.recipe()
+    for _run in range(2):
+        start_tick_scoring(spark, ticks_topic(folder), f"{out}/scored", f"{out}/checkpoint", model).awaitTermination()
+    return spark.read.parquet(f"{out}/scored")
+
+
+def score_request_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The scoring job as a resumable stream over the stored requests; the accepted rows.
+
+    The stream runs twice on one checkpoint: the second run finds nothing
+    new and adds nothing.
+    """
+    from quoteflow.model.linear import LinearModel
+    from quoteflow.streaming.scoring import read_accepted, start_request_scoring
+
+    out = out or work_dir(spark, "request_stream")
+    model_path = f"{out}/model"
+    LinearModel.recipe().save(spark, model_path)
+    model = LinearModel.load(spark, model_path)
+    topic = Topic(QUOTE_TOPIC, format="parquet", path=f"{out}/{QUOTE_TOPIC}")
+    for _run in range(2):
+        start_request_scoring(spark, folder, f"{out}/scored", f"{out}/checkpoint", model, topic,
+                              files="scoring_requests.parquet").awaitTermination()
+    return read_accepted(spark, f"{out}/scored")
+
+
+def scored_window_means(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Scored requests published to an empty quote topic, then averaged by the windowed stream."""
+    from quoteflow.plans.requests_jobs import score_publish
+
+    out = out or work_dir(spark, "scored_windows")
+    quote_topic = Topic(QUOTE_TOPIC, format="parquet", path=f"{out}/{QUOTE_TOPIC}")
+    score_publish(spark, folder, f"{out}/scoring", topic=quote_topic)
+    sink = Topic(RESULT_TOPIC, format="parquet", path=f"{out}/{RESULT_TOPIC}")
+    run_once(spark, quote_topic, sink, f"{out}/checkpoint", starting="earliest")
+    return decode_window_means(sink.read(spark))
+
+
+def stream_report_live(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The windowed stream on its default trigger, stopped once everything available is processed."""
+    from quoteflow.streaming.window_report import run_window_report
+
+    out = out or work_dir(spark, "live_report")
+    sink = Topic(RESULT_TOPIC, format="parquet", path=f"{out}/{RESULT_TOPIC}")
+    query = run_window_report(spark, ticks_topic(folder), sink, f"{out}/checkpoint", trigger=None)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return decode_window_means(sink.read(spark))

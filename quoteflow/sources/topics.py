@@ -99,6 +99,17 @@ class Topic:
             return
         records.write.mode("append").parquet(f"{self.path.rstrip('/')}/w-{uuid.uuid4().hex[:12]}")
 
+    def publish_owned(self, values: DataFrame, owner: str) -> None:
+        """Publish into a sub-folder owned by ``owner`` (a batch id), replacing an earlier attempt.
+
+        On Kafka this is an ordinary (at-least-once) publish.
+        """
+        records = _as_records(values, self.name)
+        if self.is_kafka:
+            records.select("value").write.format("kafka").options(**self.options).option("topic", self.name).save()
+            return
+        records.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/{owner}")
+
     def publish_stream(self, values: DataFrame, checkpoint: str, writer_id: str = "stream") -> DataStreamWriter:
         """A stream writer appending every row's ``value``; start it with the trigger of choice."""
         records = _as_records(values, self.name)
