@@ -15,7 +15,7 @@ from quoteflow.functions.messages import quote_message_json
 from quoteflow.operators import cleaning, ranking, reports
 from quoteflow.schemas import ASSET, DATE, QUOTE, QUOTE_COLUMNS, VOLUME
 from quoteflow.session import work_dir
-from quoteflow.sinks.files import csv_sink, parquet_sink, single_file_export
+from quoteflow.sinks.files import csv_sink, parquet_sink, read_csv, single_file_export
 from quoteflow.sources.tables import daily_quotes
 from quoteflow.sources.topics import Topic
 
@@ -92,7 +92,7 @@ def write_reports(clean: DataFrame, means_path: str, leaders_path: str) -> tuple
     finally:
         combined.unpersist()
     spark = clean.sparkSession
-    means = spark.read.schema("Cryptomonnaie string, PrixCloture_Moyen double").option("header", "true").csv(means_path)
+    means = read_csv(spark, means_path, "Cryptomonnaie string, PrixCloture_Moyen double", header=True)
     leaders = spark.read.parquet(leaders_path)
     return means, leaders
 
@@ -108,7 +108,7 @@ def one_file_quote_export(spark: SparkSession, folder: str, out: str | None = No
     """Clean quotes exported as one headerless CSV part file, read back."""
     out = out or work_dir(spark, "one_file_export")
     single_file_export(clean_quotes(spark, folder), out, files=1)
-    return spark.read.schema(QUOTE).option("header", "false").csv(out)
+    return read_csv(spark, out, QUOTE)
 
 
 def publish_quotes_json(spark: SparkSession, folder: str, topic: Topic | None = None) -> DataFrame:
@@ -130,3 +130,77 @@ def score_quotes(spark: SparkSession, folder: str, model=None) -> DataFrame:
     finite = F.col(VOLUME).isNotNull() & ~F.isnan(VOLUME) & (F.abs(F.col(VOLUME)) != float("inf"))
     return model.score(quotes.where(finite))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over a view named daily_quotes) stating what
+# the jobs above return. Ties on volume are broken as the jobs break them:
+# asset, open, close ascending.
+
+COMPLETE_QUOTES_SQL = """
+SELECT Date, Cryptomonnaie, PrixOuverture, PrixCloture, Volume
+FROM daily_quotes
+WHERE Date IS NOT NULL AND Cryptomonnaie IS NOT NULL
+  AND PrixOuverture IS NOT NULL AND NOT isnan(PrixOuverture)
+  AND PrixCloture IS NOT NULL AND NOT isnan(PrixCloture)
+  AND Volume IS NOT NULL AND NOT isnan(Volume)
+"""
+
+DISTINCT_QUOTES_SQL = """
+SELECT DISTINCT Date, Cryptomonnaie, PrixOuverture, PrixCloture, Volume FROM daily_quotes
+"""
+
+CLEAN_QUOTES_SQL = f"SELECT DISTINCT * FROM ({COMPLETE_QUOTES_SQL}) q"
+
+VOLUME_RANK_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY Date
+          ORDER BY Volume DESC, Cryptomonnaie, PrixOuverture, PrixCloture) AS INTEGER) AS rang
+FROM ({CLEAN_QUOTES_SQL}) c
+"""
+
+DAILY_TOP3_SQL = f"SELECT * FROM ({VOLUME_RANK_SQL}) r WHERE rang <= 3"
+
+DAILY_LEADERS_SQL = f"""
+SELECT Date, Cryptomonnaie, PrixOuverture, PrixCloture, Volume FROM ({VOLUME_RANK_SQL}) r WHERE rang = 1
+"""
+
+MEAN_CLOSE_SQL = f"""
+SELECT Cryptomonnaie, avg(PrixCloture) AS PrixCloture_Moyen FROM ({CLEAN_QUOTES_SQL}) c GROUP BY Cryptomonnaie
+"""
+
+PREVIEW_MEAN_CLOSE_SQL = f"SELECT * FROM ({MEAN_CLOSE_SQL}) m ORDER BY Cryptomonnaie LIMIT 20"
+
+PREVIEW_DAILY_LEADERS_SQL = f"SELECT * FROM ({DAILY_LEADERS_SQL}) l ORDER BY Date LIMIT 20"
+
+CLEANING_REPORT_SQL = """
+WITH per_row AS (
+  SELECT Cryptomonnaie, count(*) AS copies,
+         (Date IS NULL OR Cryptomonnaie IS NULL
+          OR PrixOuverture IS NULL OR isnan(PrixOuverture)
+          OR PrixCloture IS NULL OR isnan(PrixCloture)
+          OR Volume IS NULL OR isnan(Volume)) AS incomplete
+  FROM daily_quotes
+  GROUP BY Date, Cryptomonnaie, PrixOuverture, PrixCloture, Volume
+)
+SELECT Cryptomonnaie,
+       CAST(sum(copies) AS BIGINT) AS rows_in,
+       CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeats,
+       CAST(count(*) FILTER (WHERE incomplete) AS BIGINT) AS incomplete,
+       CAST(count(*) FILTER (WHERE NOT incomplete) AS BIGINT) AS kept
+FROM per_row GROUP BY Cryptomonnaie
+"""
+
+LEADER_DAY_COUNTS_SQL = f"""
+WITH clean AS ({CLEAN_QUOTES_SQL}),
+     tops AS (SELECT Date, max(Volume) AS Volume FROM clean GROUP BY Date)
+SELECT c.Cryptomonnaie, CAST(count(DISTINCT c.Date) AS BIGINT) AS lead_days
+FROM clean c JOIN tops t ON c.Date = t.Date AND c.Volume = t.Volume
+GROUP BY c.Cryptomonnaie
+"""
+
+SCORE_QUOTES_SQL = """
+SELECT Date, Cryptomonnaie, PrixOuverture, PrixCloture, Volume, 50 + 0.05 * Volume AS Predicted_PrixCloture
+FROM daily_quotes
+WHERE Volume IS NOT NULL AND NOT isnan(Volume) AND NOT isinf(Volume)
+"""

@@ -103,3 +103,15 @@ def model_roundtrip(spark: SparkSession, folder: str, model_path: str | None = N
     return scored.agg(F.coalesce(F.max(F.abs(F.col("prediction") - F.col("_p0"))), F.lit(0.0)).alias("max_diff")).select(
         F.lit(loaded.slope).alias("slope"), F.lit(loaded.intercept).alias("intercept"), "max_diff"
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named daily_quotes): least
+# squares of close on volume over the eligible rows.
+FIT_LINEAR_SQL = """
+SELECT coalesce(regr_slope(PrixCloture, Volume), 0.0) AS slope,
+       coalesce(regr_intercept(PrixCloture, Volume), avg(PrixCloture)) AS intercept,
+       CAST(count(*) AS BIGINT) AS rows
+FROM daily_quotes
+WHERE Volume IS NOT NULL AND NOT isnan(Volume) AND NOT isinf(Volume)
+  AND PrixCloture IS NOT NULL AND NOT isnan(PrixCloture) AND NOT isinf(PrixCloture)
+"""

@@ -105,3 +105,16 @@ def resent_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return groups.where(F.col("copies") >= 2).select(
         decode("value").alias("json_string"), "copies", "first_offset", "last_offset"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over a view named quote_ticks).
+
+DECODED_PAYLOADS_SQL = 'SELECT "offset", decode(value) AS json_string FROM quote_ticks'
+
+RESENT_PAYLOADS_SQL = """
+SELECT decode(value) AS json_string, CAST(count(*) AS BIGINT) AS copies,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM quote_ticks WHERE value IS NOT NULL
+GROUP BY value HAVING count(*) >= 2
+"""

@@ -1,13 +1,37 @@
-"""Report writers: CSV and Parquet folders, and single-part exports."""
+"""Report writers: CSV and Parquet folders, and single-part exports.
+
+CSV is written and read back without trimming: Spark's CSV writer trims
+leading and trailing blanks by default, which would change asset names
+such as " Bitcoin". Strings holding commas or quotes are quoted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+# CSV options that keep every cell as it is.
+CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+# Spark writes a null as an empty cell and an empty string as "". On reading,
+# the default null marker (the empty string) would turn both into null; an
+# unmatchable marker keeps "" as the empty string while empty cells stay null.
+ROUND_TRIP_NULL = "\u0000"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False, **options: str) -> DataFrame:
+    """CSV written by these sinks, read back with ``schema``: cells untrimmed, "" kept apart from null."""
+    reader = (
+        spark.read.schema(schema).options(**CSV_EXACT).option("header", str(header).lower())
+        .option("nullValue", ROUND_TRIP_NULL)
+    )
+    return reader.options(**options).csv(path)
 
 
 def csv_sink(df: DataFrame, path: str, header: bool = True) -> None:
     """Replace ``path`` with CSV part files (header line in each part by default)."""
-    df.write.mode("overwrite").option("header", str(header).lower()).csv(path)
+    df.write.mode("overwrite").options(**CSV_EXACT).option("header", str(header).lower()).csv(path)
 
 
 def parquet_sink(df: DataFrame, path: str) -> None:
@@ -23,4 +47,4 @@ def single_file_export(df: DataFrame, path: str, files: int | None = 1, header:
     ``files`` tasks). ``files=None`` keeps the write parallel.
     """
     out = df if files is None else df.repartition(files)
-    out.write.mode("overwrite").option("header", str(header).lower()).csv(path)
+    out.write.mode("overwrite").options(**CSV_EXACT).option("header", str(header).lower()).csv(path)

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.schemas import FILE_NAME, QUOTE
+from quoteflow.sinks.files import CSV_EXACT, read_csv
 from quoteflow.sources import fs
 
 TARGET = "target"
@@ -49,7 +50,7 @@ def with_lineage(df: DataFrame) -> DataFrame:
 
 def write_csv_part(df: DataFrame, path: str, parts: int = 1) -> None:
     """Replace ``path`` with ``df`` as headerless CSV in ``parts`` part files."""
-    df.repartition(parts).write.mode("overwrite").option("header", "false").csv(path)
+    df.repartition(parts).write.mode("overwrite").options(**CSV_EXACT).option("header", "false").csv(path)
 
 
 class RoutedCsvExport:
@@ -121,9 +122,9 @@ def read_export(spark: SparkSession, target: str, overflow_dir: str | None, sche
     full = T.StructType(schema.fields + [T.StructField(FILE_NAME, T.StringType())])
     parts = []
     if fs.data_bytes(spark, target) > 0:
-        parts.append(spark.read.schema(full).csv(target).withColumn("destination", F.lit(TARGET)))
+        parts.append(read_csv(spark, target, full).withColumn("destination", F.lit(TARGET)))
     if overflow_dir and fs.data_bytes(spark, overflow_dir) > 0:
-        over = spark.read.schema(full).option("recursiveFileLookup", "true").csv(overflow_dir)
+        over = read_csv(spark, overflow_dir, full, recursiveFileLookup="true")
         folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(batch_[0-9]+\.csv)/[^/]*$", 1)
         parts.append(over.select(*full.fieldNames(), folder.alias("destination")))
     if not parts:
