@@ -49,6 +49,16 @@ def parse_quotes(records: DataFrame, schema: T.StructType = QUOTE_MESSAGE, keep:
     )
 
 
+def window_end_of(time_col: str, seconds: int = 600) -> F.Column:
+    """End of the epoch-aligned window of ``seconds`` holding ``time_col`` (null stays null).
+
+    Plain arithmetic, unlike ``window()``, which also filters out rows
+    without a time.
+    """
+    micros = seconds * 1_000_000
+    return F.timestamp_micros((F.floor(F.unix_micros(F.col(time_col)) / F.lit(micros)) + 1) * F.lit(micros))
+
+
 def tumbling_mean(events: DataFrame, size: str = WINDOW, time_col: str = "event_time",
                   key: str = ASSET, value: str = CLOSE) -> DataFrame:
     """Mean ``value`` per ``key`` and epoch-aligned window of ``size`` (rows without time dropped)."""

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteflow.operators.windows import WINDOW, parse_quotes
+from quoteflow.operators.windows import WINDOW, parse_quotes, window_end_of
 from quoteflow.schemas import ASSET, CLOSE, MEAN_CLOSE
 from quoteflow.session import work_dir
 from quoteflow.sources.tables import quote_ticks
@@ -64,7 +64,7 @@ def _hourly_records(records: DataFrame, delay: str) -> DataFrame:
     return parsed.select(
         "offset", ASSET, CLOSE, "event_time",
         F.date_trunc("hour", F.col("timestamp")).alias("run_hour"),
-        F.window("event_time", WINDOW).end.alias("window_end"),
+        window_end_of("event_time").alias("window_end"),
     )
 
 
