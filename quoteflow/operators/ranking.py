@@ -2,9 +2,10 @@
 
 Three shapes, each planned for days that hold very many rows:
 
-* ``daily_leader``: the one top-volume row per day, as a hash aggregate of
-  ``min(struct(-Volume, ...))``. Partial aggregation keeps one candidate per
-  day and map task, so no task ever holds a whole day.
+* ``daily_leader``: the one top-volume row per day: the day's top volume as
+  a hash aggregate, the rows holding it by a join against that small table,
+  and the tie-break among those candidates only. No task holds a whole day
+  and nothing sorts the whole input.
 * ``daily_top_k``: the k top rows per day with their rank, as a rank
   filter directly on the window. Spark plans it as a partial
   ``WindowGroupLimit`` before the shuffle, so each day reaches its final
@@ -24,27 +25,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.operators.joins import bounded
 from quoteflow.schemas import ASSET, CLOSE, DATE, OPEN, RANK, VOLUME
 
 TIE_BREAK = [ASSET, OPEN, CLOSE]
 
 
 def daily_leader(df: DataFrame, day: str = DATE, order: str = VOLUME, tie_break: list[str] | None = None) -> DataFrame:
-    """Exactly one whole row per day: the largest ``order`` value, ties by ``tie_break``."""
+    """Exactly one whole row per day: the largest ``order`` value, ties by ``tie_break``.
+
+    The day's top value is a hash aggregate with a primitive buffer
+    (partial aggregation before the shuffle); the rows holding it are found
+    by joining against that one-row-per-day table, and the tie-break runs
+    only on those few candidates. No step sorts the whole input, and exact
+    repeats need not be removed first: they cannot change which row leads.
+    """
     tie_break = TIE_BREAK if tie_break is None else tie_break
+    tops = bounded(df.groupBy(day).agg(F.max(order).alias("_top")))
+    candidates = df.join(tops, on=day).where(F.col(order) == F.col("_top")).drop("_top")
     others = [c for c in df.columns if c not in (day, order)]
-    ranked_fields = ["_neg"] + tie_break + [c for c in others if c not in tie_break]
-    best = df.groupBy(day).agg(
-        F.min(F.struct((-F.col(order)).alias("_neg"), *[F.col(c) for c in ranked_fields[1:]])).alias("_best")
-    )
-    cols = []
-    for c in df.columns:
-        if c == day:
-            cols.append(F.col(day))
-        elif c == order:
-            cols.append((-F.col("_best._neg")).alias(order))
-        else:
-            cols.append(F.col(f"_best.{c}").alias(c))
+    ranked_fields = tie_break + [c for c in others if c not in tie_break]
+    best = candidates.groupBy(day, order).agg(F.min(F.struct(*[F.col(c) for c in ranked_fields])).alias("_best"))
+    cols = [F.col(c) if c in (day, order) else F.col(f"_best.{c}").alias(c) for c in df.columns]
     return best.select(*cols)
 
 
@@ -79,7 +81,7 @@ def numbered_within(df: DataFrame, day: str = DATE, order: str = VOLUME,
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
     before = Window.partitionBy(day).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    offsets = bounded(counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
     numbered = spread.join(offsets.select("_part", day, "_offset", "_first"), ["_part", day])
     rank = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(rank_col)
     return numbered.select(*[F.col(c) for c in df.columns], rank)
@@ -89,8 +91,9 @@ def leader_day_counts(df: DataFrame, key: str = ASSET, day: str = DATE, order: s
     """Per asset, the number of days on which one of its rows has the day's top volume.
 
     Every row tied for the top leads. The per-day maximum is a small table
-    (one row per day); a semi join against it keeps the leading rows.
+    (one row per day, size-checked before it is broadcast); a semi join
+    against it keeps the leading rows.
     """
-    tops = df.groupBy(day).agg(F.max(order).alias(order))
+    tops = bounded(df.groupBy(day).agg(F.max(order).alias(order)))
     leading = df.join(tops, [day, order], "left_semi")
     return leading.groupBy(key).agg(F.count_distinct(day).cast("bigint").alias("lead_days"))

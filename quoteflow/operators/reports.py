@@ -1,11 +1,9 @@
-"""The two reports of the batch job, computed in one pass over clean rows.
+"""The mean-close report of the batch job.
 
-The mean close per asset and the top-volume row per day are both
-aggregates over the same clean rows. ``report_aggregates`` computes them
-together with ``GROUPING SETS ((asset), (day))``: the input is read and
-de-duplicated once, partial aggregation collapses both groupings before
-the shuffle, and the result is one small table (one row per asset plus
-one row per day) that both writers read.
+The mean is unweighted over clean rows (distinct and complete), per asset,
+unrounded. Its plan is a de-duplication shuffle on all five columns (which
+spreads a hot asset or day over every reducer) and a hash aggregate of sum
+and count per asset with partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,42 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.operators.ranking import TIE_BREAK
-from quoteflow.schemas import ASSET, CLOSE, DATE, MEAN_CLOSE, OPEN, QUOTE_COLUMNS, VOLUME
+from quoteflow.schemas import ASSET, CLOSE, MEAN_CLOSE
 
 
 def mean_close(df: DataFrame, key: str = ASSET, value: str = CLOSE) -> DataFrame:
     """Unweighted mean of ``value`` per ``key``, unrounded, as ``PrixCloture_Moyen``."""
     return df.groupBy(key).agg(F.avg(value).alias(MEAN_CLOSE))
-
-
-def report_aggregates(clean: DataFrame) -> DataFrame:
-    """Both reports as one aggregate: rows with ``_by_day`` false are means, true are leaders."""
-    others = [c for c in TIE_BREAK]
-    best = F.min(F.struct((-F.col(VOLUME)).alias("_neg"), *[F.col(c) for c in others])).alias("_best")
-    agg = clean.groupingSets([[ASSET], [DATE]], ASSET, DATE).agg(
-        F.avg(CLOSE).alias(MEAN_CLOSE),
-        best,
-        F.grouping(DATE).alias("_no_day"),
-    )
-    return agg.select(
-        (F.col("_no_day") == 0).alias("_by_day"),
-        F.col(ASSET).alias("_key_asset"),
-        F.col(DATE),
-        F.col(MEAN_CLOSE),
-        F.col("_best"),
-    )
-
-
-def means_from(aggregates: DataFrame) -> DataFrame:
-    return aggregates.where(~F.col("_by_day")).select(F.col("_key_asset").alias(ASSET), MEAN_CLOSE)
-
-
-def leaders_from(aggregates: DataFrame) -> DataFrame:
-    return aggregates.where(F.col("_by_day")).select(
-        F.col(DATE),
-        F.col(f"_best.{ASSET}").alias(ASSET),
-        F.col(f"_best.{OPEN}").alias(OPEN),
-        F.col(f"_best.{CLOSE}").alias(CLOSE),
-        (-F.col("_best._neg")).alias(VOLUME),
-    ).select(*QUOTE_COLUMNS)

@@ -51,7 +51,7 @@ def daily_top3_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_leader_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole top-volume clean row of each day, one per day."""
-    return ranking.daily_leader(clean_quotes(spark, folder)).select(*QUOTE_COLUMNS)
+    return ranking.daily_leader(drop_incomplete(spark, folder)).select(*QUOTE_COLUMNS)
 
 
 def mean_close_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,19 +79,17 @@ def leader_day_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.leader_day_counts(clean_quotes(spark, folder))
 
 
-def write_reports(clean: DataFrame, means_path: str, leaders_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write both batch reports from one aggregation pass over ``clean``.
+def write_reports(quotes: DataFrame, means_path: str, leaders_path: str) -> tuple[DataFrame, DataFrame]:
+    """Clean ``quotes`` and write both batch reports; return them read back.
 
-    The combined aggregate (one row per asset plus one per day) is cached
-    while the two writers read it and released afterwards.
+    The mean needs the de-duplicated rows; the leaders only the complete
+    ones, since exact repeats cannot change which row leads a day. Each
+    report is its own job without a sort of the whole input.
     """
-    combined = reports.report_aggregates(clean).persist()
-    try:
-        csv_sink(reports.means_from(combined), means_path)
-        parquet_sink(reports.leaders_from(combined), leaders_path)
-    finally:
-        combined.unpersist()
-    spark = clean.sparkSession
+    complete = cleaning.drop_incomplete(quotes)
+    csv_sink(reports.mean_close(cleaning.dedupe_rows(complete)), means_path)
+    parquet_sink(ranking.daily_leader(complete).select(*QUOTE_COLUMNS), leaders_path)
+    spark = quotes.sparkSession
     means = read_csv(spark, means_path, "Cryptomonnaie string, PrixCloture_Moyen double", header=True)
     leaders = spark.read.parquet(leaders_path)
     return means, leaders
@@ -100,7 +98,7 @@ def write_reports(clean: DataFrame, means_path: str, leaders_path: str) -> tuple
 def batch_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean the daily quotes, write the mean-close CSV and the leaders Parquet; return the means."""
     out = out or work_dir(spark, "batch_report")
-    means, _ = write_reports(clean_quotes(spark, folder), f"{out}/avg_cloture", f"{out}/vol_max")
+    means, _ = write_reports(_quotes(spark, folder), f"{out}/avg_cloture", f"{out}/vol_max")
     return means
 
 

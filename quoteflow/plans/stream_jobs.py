@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.operators.windows import WINDOW, parse_quotes, window_end_of
+from quoteflow.operators.joins import bounded
 from quoteflow.schemas import ASSET, CLOSE, MEAN_CLOSE
 from quoteflow.session import work_dir
 from quoteflow.sources.tables import quote_ticks
@@ -86,7 +87,7 @@ def _runs(hourly: DataFrame, delay: str) -> DataFrame:
 def _classified(spark_records: DataFrame, delay: str) -> tuple[DataFrame, DataFrame]:
     hourly = _hourly_records(spark_records, delay)
     runs = _runs(hourly, delay)
-    joined = hourly.join(runs.select("run_hour", "watermark_before"), "run_hour")
+    joined = hourly.join(bounded(runs.select("run_hour", "watermark_before")), "run_hour")
     late = F.col("event_time").isNotNull() & F.col("watermark_before").isNotNull() & (
         F.col("window_end") <= F.col("watermark_before")
     )

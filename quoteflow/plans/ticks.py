@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.messages import decode_payload as decode
+from quoteflow.operators.joins import bounded
 from quoteflow.operators.windows import (
     flatten_window,
     parse_quotes,
@@ -78,20 +79,20 @@ def window_means_json(spark: SparkSession, folder: str) -> DataFrame:
 def daily_leader_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of event time, one message with the day's largest volume.
 
-    A hash aggregate of ``min(struct(-Volume, offset, asset))`` per day:
-    partial aggregation keeps one candidate per day and task before the
-    shuffle, so a busy day never gathers in one task.
+    The day's top volume is a hash aggregate (partial before the shuffle);
+    the messages holding it are found by a join against that small,
+    size-checked table, and the lowest offset among them is kept. No step
+    sorts the messages or gathers a day in one task.
     """
     parsed = parsed_ticks(spark, folder)
     eligible = parsed.where(
         F.col("event_time").isNotNull() & F.col(ASSET).isNotNull()
         & F.col(VOLUME).isNotNull() & ~F.isnan(VOLUME)
-    )
-    best = eligible.groupBy(F.to_date("event_time").alias("day")).agg(
-        F.min(F.struct((-F.col(VOLUME).cast("double")).alias("neg"), F.col("offset"), F.col(ASSET))).alias("b")
-    )
-    return best.select("day", F.col("b.offset").alias("offset"), F.col(f"b.{ASSET}").alias(ASSET),
-                       (-F.col("b.neg")).alias(VOLUME))
+    ).select("offset", ASSET, F.col(VOLUME).cast("double").alias(VOLUME), F.to_date("event_time").alias("day"))
+    tops = bounded(eligible.groupBy("day").agg(F.max(VOLUME).alias("_top")))
+    candidates = eligible.join(tops, "day").where(F.col(VOLUME) == F.col("_top"))
+    best = candidates.groupBy("day", VOLUME).agg(F.min(F.struct("offset", ASSET)).alias("b"))
+    return best.select("day", F.col("b.offset").alias("offset"), F.col(f"b.{ASSET}").alias(ASSET), VOLUME)
 
 
 def resent_payloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,9 +64,9 @@ def test_mean_close_and_leaders(spark):
     assert leaders == {D1: ("BBB", 300.0), D2: ("AAA", 500.0), D3: ("BBB", 250.0)}
 
 
-def test_combined_report_pass_matches_separate_reports(spark, scratch):
+def test_written_reports_match_the_operators(spark, scratch):
     clean = cleaning.clean_quotes(quotes(spark))
-    means, leaders = write_reports(clean, f"{scratch}/means", f"{scratch}/leaders")
+    means, leaders = write_reports(quotes(spark), f"{scratch}/means", f"{scratch}/leaders")
     assert sorted(means.collect()) == sorted(reports.mean_close(clean).collect())
     assert sorted(leaders.collect()) == sorted(ranking.daily_leader(clean).collect())
 
