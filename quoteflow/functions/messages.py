@@ -86,3 +86,11 @@ def quote_message_json(df: DataFrame, extra_numbers: list[str] | None = None) ->
             kind = "number"
         fields.append((name, F.col(name), kind))
     return quote_json(F.col(DATE), fields)
+
+
+def encode_json(df: DataFrame, keep_nulls: bool = False, column: str = "value") -> DataFrame:
+    """Every row packed into one JSON text column: structs nest, timestamps are
+    ISO-8601 with milliseconds in the session time zone, null fields are left
+    out unless ``keep_nulls``."""
+    options = {"ignoreNullFields": "false"} if keep_nulls else {}
+    return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), options).alias(column))

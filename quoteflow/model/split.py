@@ -8,7 +8,8 @@ one quote from straddling train and test.
 ``exact_split`` puts exactly ``ceil(fraction * n)`` rows on the test side
 without any global sort or single-task window:
 
-1. rows are counted per hash bucket (2^20 buckets: a table of bounded size);
+1. rows are counted per hash bucket (2^20 buckets: a table of bounded size,
+   written once to the checkpoint folder);
 2. the bucket where the running count crosses the target is found there;
 3. buckets below it are test, buckets above it are train;
 4. inside the boundary bucket, distinct rows are taken in hash order with
@@ -25,6 +26,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.session import checkpoint_root
+
 HASH_BITS = 53
 BUCKET_BITS = 20
 CHUNK = 100_000
@@ -53,7 +56,8 @@ def exact_split(df: DataFrame, cols: list[str] | None = None, test: float = 0.2,
     )
     per_bucket = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = per_bucket.withColumn("_cum", F.sum("_n").over(running))
+    checkpoint_root(df.sparkSession)
+    cumulative = per_bucket.withColumn("_cum", F.sum("_n").over(running)).checkpoint(eager=True)
     total = cumulative.agg(F.sum("_n").alias("n")).first()["n"] or 0
     target = math.ceil(test * total - 1e-9) if total else 0
     if target == 0:

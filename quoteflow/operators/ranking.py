@@ -97,3 +97,8 @@ def leader_day_counts(df: DataFrame, key: str = ASSET, day: str = DATE, order: s
     tops = bounded(df.groupBy(day).agg(F.max(order).alias(order)))
     leading = df.join(tops, [day, order], "left_semi")
     return leading.groupBy(key).agg(F.count_distinct(day).cast("bigint").alias("lead_days"))
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; repeatable when ``order_by`` is given (a top-n, not a full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -61,12 +61,12 @@ def mean_close_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_mean_close(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` mean-close rows by asset name (UTF-8 byte order)."""
-    return mean_close_report(spark, folder).orderBy(ASSET).limit(n)
+    return ranking.preview(mean_close_report(spark, folder), n, [ASSET])
 
 
 def preview_daily_leaders(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The daily leaders of the ``n`` earliest days, in date order."""
-    return daily_leader_report(spark, folder).orderBy(DATE).limit(n)
+    return ranking.preview(daily_leader_report(spark, folder), n, [DATE])
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
