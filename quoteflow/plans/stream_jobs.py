@@ -152,7 +152,12 @@ def restarted_window_means(spark: SparkSession, folder: str, delay: str = DELAY)
     A window is emitted once the final watermark has reached its end, with
     the mean of the records that were not dropped as late when they arrived.
     """
-    classified, runs = _classified(quote_ticks(spark, folder), delay)
+    return restarted_means_of(quote_ticks(spark, folder), delay)
+
+
+def restarted_means_of(records: DataFrame, delay: str = DELAY) -> DataFrame:
+    """``restarted_window_means`` over any frame of topic records (offset, timestamp, value)."""
+    classified, runs = _classified(records, delay)
     final = runs.agg(F.max("watermark_after").alias("w"))
     counted = classified.where(F.col("counted")).join(final, F.col("window_end") <= F.col("w"), "left_semi")
     means = counted.groupBy(
