@@ -65,3 +65,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/quoteflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a stateful stream's first start: the session's shuffle
+    partitions, capped at the cluster's task slots. Every micro-batch runs one task
+    per state partition, so more partitions than slots only add scheduling rounds."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))

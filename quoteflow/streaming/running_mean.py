@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow.functions.messages import is_json_object
 from quoteflow.operators.windows import parse_quotes
 from quoteflow.schemas import ASSET, CLOSE, MEAN_CLOSE
+from quoteflow.session import state_partitions
 from quoteflow.sources.topics import Topic
 
 
@@ -45,7 +46,12 @@ def start_running_means(spark: SparkSession, source: Topic, out: str, checkpoint
         .foreachBatch(AppendUpdates(out)).option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def current_means(spark: SparkSession, out: str) -> DataFrame:
