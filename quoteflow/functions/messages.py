@@ -40,11 +40,20 @@ def parse_json(text: Column | str, schema: T.StructType = QUOTE_MESSAGE) -> Colu
     return F.from_json(c, schema, {"mode": "PERMISSIVE"})
 
 
+_SYNTAX_ONLY = "_corrupt_record string"
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or broken text)."""
+    """True when the text parses as a JSON object (not an array, scalar or broken text).
+
+    The text is read with a schema that holds only the corrupt-record column:
+    no field is converted, so only a syntax error or a root that is not an
+    object marks the record. Non-finite number tokens (``NaN``) are accepted,
+    as the message parser accepts them.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    keys = F.json_object_keys(c)
-    return F.coalesce(keys.isNotNull(), F.lit(False))
+    probe = F.from_json(c, _SYNTAX_ONLY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.coalesce(probe.isNotNull() & probe["_corrupt_record"].isNull(), F.lit(False))
 
 
 def flatten_struct(df: DataFrame, struct_col: str, keep: list[str] | None = None) -> DataFrame:
