@@ -66,15 +66,18 @@ class LinearModel:
         return df.withColumn(output, self.predict())
 
     # ---- storage -------------------------------------------------------
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
+        """Write the model under ``path``; an existing model there is replaced only with ``overwrite``."""
         base = path.rstrip("/")
         coefficients = spark.createDataFrame(
             [(self.slope, self.intercept, self.feature, self.label)],
             "slope double, intercept double, feature string, label string",
         )
-        coefficients.coalesce(1).write.mode("overwrite").parquet(f"{base}/coefficients")
+        mode = "overwrite" if overwrite else "errorifexists"
+        coefficients.coalesce(1).write.mode(mode).parquet(f"{base}/coefficients")
         if self.pipeline is not None:
-            self.pipeline.write().overwrite().save(f"{base}/pipeline")
+            writer = self.pipeline.write()
+            (writer.overwrite() if overwrite else writer).save(f"{base}/pipeline")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":

@@ -58,7 +58,7 @@ def train_and_split(spark: SparkSession, folder: str, out: str | None = None,
     """Write the split, fit on its train side, save the model; return (model, split, model path)."""
     out = out or work_dir(spark, "train_evaluate")
     split_path, model_path = f"{out}/split", f"{out}/model"
-    threshold_split(eligible_quotes(spark, folder), QUOTE_COLUMNS, test, seed).write.mode("overwrite").parquet(split_path)
+    threshold_split(eligible_quotes(spark, folder), QUOTE_COLUMNS, test, seed).write.mode("errorifexists").parquet(split_path)
     split = spark.read.parquet(split_path)
     model = LinearModel.fit(split.where(~F.col("is_test")))
     model.save(spark, model_path)

@@ -58,7 +58,7 @@ def route_rejects(spark: SparkSession, folder: str, out: str | None = None) -> D
     """Every rejected request with its body and error code, written to its own table."""
     out = out or work_dir(spark, "rejects")
     routed = route_requests(_requests(spark, folder))
-    routed.where(F.col("error").isNotNull()).select("request_id", "body", "error").write.mode("overwrite").parquet(out)
+    routed.where(F.col("error").isNotNull()).select("request_id", "body", "error").write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -79,7 +79,7 @@ def score_publish(spark: SparkSession, folder: str, out: str | None = None, topi
     scored = score_routed(route_requests(_requests(spark, folder)), model)
     scored.select(
         "request_id", "received_at", "body", "error", *QUOTE_FIELDS, PREDICTED, "outcome"
-    ).write.mode("overwrite").partitionBy("outcome").parquet(routed_path)
+    ).write.mode("errorifexists").partitionBy("outcome").parquet(routed_path)
     accepted = spark.read.parquet(routed_path).where(F.col("outcome") == "accepted")
     topic = topic or Topic("send-crypto", format="parquet", path=f"{out}/send-crypto")
     topic.publish(accepted.select(scored_message(accepted).alias("value")))

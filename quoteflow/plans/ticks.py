@@ -54,7 +54,7 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, out: str | None =
     bad = parsed.select("offset", quarantine_reason(parsed).alias("reason"), "json_string").where(
         F.col("reason").isNotNull()
     )
-    bad.write.mode("overwrite").parquet(out)
+    bad.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -75,10 +75,29 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def delete(spark: SparkSession, path: str, recursive: bool = True) -> bool:
-    """Delete ``path``. Callers use it only on paths they created in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.delete(p, recursive))
+def remove_files_with_prefix(spark: SparkSession, folder: str, prefix: str) -> int:
+    """Delete the plain files directly in ``folder`` whose names start with ``prefix``.
+
+    Used only for names the caller itself gives to its outputs (a batch's own
+    part files); folders and other files are never touched.
+    """
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return 0
+    removed = 0
+    for status in fs.listStatus(p):
+        if status.isFile() and status.getPath().getName().startswith(prefix):
+            fs.delete(status.getPath(), False)
+            removed += 1
+    return removed
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of the plain files directly in ``folder``."""
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile()]
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -16,7 +16,9 @@ writing some rows is replayed with the same id after a restart. The route
 of every batch is therefore recorded in a route log before anything is
 written, and a replay reuses it; each destination belongs to exactly one
 batch and is written in overwrite mode, so a replay replaces the rows of
-the failed attempt instead of adding to them. Seen files are kept in the
+the failed attempt instead of adding to them: each attempt is written to
+a folder of its own and its part file is then moved into the destination
+under a name fixed by the batch id. Seen files are kept in the
 query's checkpoint, which must not lie inside the watched folder.
 
 With ``every=None`` each start drains the files that arrived since the last
@@ -27,6 +29,8 @@ period itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,8 +53,13 @@ def with_lineage(df: DataFrame) -> DataFrame:
 
 
 def write_csv_part(df: DataFrame, path: str, parts: int = 1) -> None:
-    """Replace ``path`` with ``df`` as headerless CSV in ``parts`` part files."""
-    df.repartition(parts).write.mode("overwrite").options(**CSV_EXACT).option("header", "false").csv(path)
+    """Write ``df`` as headerless CSV into a new folder ``path``, in ``parts`` part files."""
+    df.repartition(parts).write.mode("errorifexists").options(**CSV_EXACT).option("header", "false").csv(path)
+
+
+def part_prefix(batch_id: int) -> str:
+    """The name prefix of the part files a batch places in its destination."""
+    return f"part-b{batch_id:06d}-"
 
 
 class RoutedCsvExport:
@@ -79,14 +88,29 @@ class RoutedCsvExport:
         fs.write_text(spark, self.route_path(batch_id), route)
         return route
 
-    def write(self, batch: DataFrame, route: str) -> None:
-        write_csv_part(batch, self.destination_path(route))
+    def write(self, batch: DataFrame, route: str, batch_id: int) -> None:
+        """Place the batch's part file in its destination, replacing an earlier attempt's parts.
+
+        The batch is written to a new attempt folder beside the route log,
+        then its part files are moved into the destination under names
+        derived from the batch id. Only files carrying this batch's prefix
+        are ever replaced; other contents of the destination stay.
+        """
+        spark = batch.sparkSession
+        attempt = f"{self.route_log}/attempts/batch_{batch_id}-{uuid.uuid4().hex[:12]}"
+        write_csv_part(batch, attempt)
+        destination = self.destination_path(route)
+        prefix = part_prefix(batch_id)
+        fs.remove_files_with_prefix(spark, destination, prefix)
+        parts = sorted(p for p in fs.list_files(spark, attempt) if p.rsplit("/", 1)[-1].startswith("part-"))
+        for k, part in enumerate(parts):
+            fs.rename(spark, part, f"{destination}/{prefix}{k:05d}.csv")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         route = self.choose_route(batch.sparkSession, batch_id)
-        self.write(batch, route)
+        self.write(batch, route, batch_id)
 
 
 def _inside(child: str, parent: str) -> bool:

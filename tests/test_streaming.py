@@ -125,7 +125,7 @@ def test_export_replay_replaces_partial_output(spark, scratch):
         def __call__(self, batch, batch_id):
             attempts[batch_id] = attempts.get(batch_id, 0) + 1
             if batch_id == 1 and attempts[batch_id] == 1:
-                self.write(batch.limit(1), self.choose_route(batch.sparkSession, batch_id))
+                self.write(batch.limit(1), self.choose_route(batch.sparkSession, batch_id), batch_id)
                 raise RuntimeError("failure made up for the test")
             super().__call__(batch, batch_id)
 
