@@ -6,8 +6,8 @@ has no null in any column and no NaN in any number. Empty strings,
 negative numbers and infinities are values, not gaps, and stay.
 
 The filter is an explicit conjunction of ``IS NOT NULL`` and ``NOT isnan``
-so that the null tests reach the Parquet scan as pushed filters, and it
-runs before the de-duplication so that the de-duplication shuffles fewer
+so that the null tests reach the Parquet scan as pushed filters; Catalyst
+moves it below the de-duplication, so the de-duplication shuffles fewer
 rows. Both orders give the same rows.
 """
 
@@ -53,8 +53,12 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 
 
 def clean_quotes(df: DataFrame) -> DataFrame:
-    """The batch job's cleaning: complete rows, each distinct row once."""
-    return dedupe_rows(drop_incomplete(df))
+    """The batch job's cleaning: exact repeats removed, then incomplete rows dropped.
+
+    Written in that order; the optimizer moves the null tests below the
+    de-duplication and into the scan, which gives the same rows.
+    """
+    return drop_incomplete(dedupe_rows(df))
 
 
 def cleaning_report(df: DataFrame, key: str = ASSET) -> DataFrame:

@@ -49,11 +49,22 @@ def daily_top3_volume(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.daily_top_k(clean_quotes(spark, folder), 3)
 
 
-def daily_leader_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole top-volume clean row of each day, one per day."""
+def daily_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole top-volume clean row of each day, one per day.
+
+    Exact repeats cannot change which row leads, so only incomplete rows are
+    dropped before the ranking; the de-duplication shuffle is not needed.
+    """
     return ranking.daily_leader(drop_incomplete(spark, folder)).select(*QUOTE_COLUMNS)
 
 
+def daily_leader_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The daily leaders written as Parquet (replacing the folder) and read back."""
+    out = out or work_dir(spark, "daily_leaders")
+    parquet_sink(daily_leaders(spark, folder), out)
+    return spark.read.parquet(out)
+
+
 def mean_close_report(spark: SparkSession, folder: str) -> DataFrame:
     """Mean close per asset over clean rows."""
     return reports.mean_close(clean_quotes(spark, folder))
@@ -66,7 +77,7 @@ def preview_mean_close(spark: SparkSession, folder: str, n: int = 20) -> DataFra
 
 def preview_daily_leaders(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The daily leaders of the ``n`` earliest days, in date order."""
-    return ranking.preview(daily_leader_report(spark, folder), n, [DATE])
+    return ranking.preview(daily_leaders(spark, folder), n, [DATE])
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,9 +97,8 @@ def write_reports(quotes: DataFrame, means_path: str, leaders_path: str) -> tupl
     ones, since exact repeats cannot change which row leads a day. Each
     report is its own job without a sort of the whole input.
     """
-    complete = cleaning.drop_incomplete(quotes)
-    csv_sink(reports.mean_close(cleaning.dedupe_rows(complete)), means_path)
-    parquet_sink(ranking.daily_leader(complete).select(*QUOTE_COLUMNS), leaders_path)
+    csv_sink(reports.mean_close(cleaning.clean_quotes(quotes)), means_path)
+    parquet_sink(ranking.daily_leader(cleaning.drop_incomplete(quotes)).select(*QUOTE_COLUMNS), leaders_path)
     spark = quotes.sparkSession
     means = read_csv(spark, means_path, "Cryptomonnaie string, PrixCloture_Moyen double", header=True)
     leaders = spark.read.parquet(leaders_path)

@@ -19,9 +19,10 @@ def test_cleaning_pushes_null_tests_to_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(Date), IsNotNull(Cryptomonnaie)" in text
 
 
-def test_leader_is_a_partial_hash_aggregate(spark, data_dir):
-    text = plan(daily.daily_leader_report(spark, f"{data_dir}/sf0.001"))
-    assert "Window" not in text and "partial_min" in text
+def test_leader_is_a_hash_aggregate_and_a_broadcast_join(spark, data_dir):
+    text = plan(daily.daily_leaders(spark, f"{data_dir}/sf0.001"))
+    assert "partial_max" in text and "BroadcastHashJoin" in text
+    assert "WindowGroupLimit" not in text and "rangepartitioning" not in text
 
 
 @pytest.mark.parametrize(
