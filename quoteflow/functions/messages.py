@@ -69,7 +69,7 @@ def parse_event_time(text: Column | str, patterns: tuple[str, ...] = (EVENT_TIME
     return tries[0] if len(tries) == 1 else F.coalesce(*tries)
 
 
-def quote_json(date: Column, fields: list[tuple[str, Column, str]]) -> Column:
+def quote_json(fields: list[tuple[str, Column, str]]) -> Column:
     """JSON object text from (key, column, kind) with kind ``string``, ``number`` or ``date``."""
     encoded = []
     for key, col, kind in fields:
@@ -94,7 +94,7 @@ def quote_message_json(df: DataFrame, extra_numbers: list[str] | None = None) ->
         else:
             kind = "number"
         fields.append((name, F.col(name), kind))
-    return quote_json(F.col(DATE), fields)
+    return quote_json(fields)
 
 
 def encode_json(df: DataFrame, keep_nulls: bool = False, column: str = "value") -> DataFrame:

@@ -32,7 +32,6 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 def scored_message(df: DataFrame) -> F.Column:
     """The six-field JSON the scoring job publishes, null fields kept."""
     return quote_json(
-        F.col(DATE),
         [(DATE, F.col(DATE), "string"), (ASSET, F.col(ASSET), "string"), (OPEN, F.col(OPEN), "number"),
          (CLOSE, F.col(CLOSE), "number"), (VOLUME, F.col(VOLUME), "number"), (PREDICTED, F.col(PREDICTED), "number")],
     )

@@ -151,3 +151,11 @@ def test_export_refuses_paths_inside_the_watched_folder(spark, scratch):
 
     with pytest.raises(ValueError):
         ex.start_file_export(spark, f"{scratch}/w", f"{scratch}/w/target", None, f"{scratch}/ck")
+
+
+def test_window_state_in_rocksdb(spark, scratch):
+    source = Topic("in", format="parquet", path=f"{scratch}/in")
+    sink = Topic("out", format="parquet", path=f"{scratch}/out")
+    publish(spark, source, [("10:01", "A", 10), ("10:05", "A", 30), ("10:40", "A", 1)])
+    run_once(spark, source, sink, f"{scratch}/ck", state_partitions=2, rocksdb=True)
+    assert emitted(spark, sink) == [("10:00", "10:10", 20.0)]
