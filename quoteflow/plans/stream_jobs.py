@@ -158,8 +158,8 @@ def restarted_window_means(spark: SparkSession, folder: str, delay: str = DELAY)
 def restarted_means_of(records: DataFrame, delay: str = DELAY) -> DataFrame:
     """``restarted_window_means`` over any frame of topic records (offset, timestamp, value)."""
     classified, runs = _classified(records, delay)
-    final = runs.agg(F.max("watermark_after").alias("w"))
-    counted = classified.where(F.col("counted")).join(final, F.col("window_end") <= F.col("w"), "left_semi")
+    final = runs.agg(F.max("watermark_after").alias("w")).first()["w"]
+    counted = classified.where(F.col("counted") & (F.col("window_end") <= F.lit(final)))
     means = counted.groupBy(
         ASSET, F.window("event_time", WINDOW).alias("window")
     ).agg(F.avg(CLOSE).alias(MEAN_CLOSE))
