@@ -119,3 +119,30 @@ SELECT decode(value) AS json_string, CAST(count(*) AS BIGINT) AS copies,
 FROM quote_ticks WHERE value IS NOT NULL
 GROUP BY value HAVING count(*) >= 2
 """
+
+
+def message_lateness(spark: SparkSession, folder: str, delay_seconds: int = 600) -> DataFrame:
+    """Per asset, how far broker time trails event time: the evidence for a watermark delay.
+
+    For every message with an event time: the lag in seconds from its event
+    time to its broker timestamp. Per asset: messages, median, 95th and 99th
+    percentile (approximate, from mergeable sketches, so a hot asset costs
+    no more than any other) and maximum lag, and the share of messages whose
+    lag exceeds ``delay_seconds`` (those a stream with that watermark delay
+    risks dropping). Null and empty asset names are groups of their own.
+    """
+    parsed = parse_quotes(quote_ticks(spark, folder), keep=["offset", "timestamp"])
+    lag = (F.unix_micros("timestamp") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    timed = parsed.where(F.col("event_time").isNotNull()).select(ASSET, lag.alias("lag"))
+    quantiles = F.percentile_approx("lag", [0.5, 0.95, 0.99], 10_000)
+    summary = timed.groupBy(ASSET).agg(
+        F.count(F.lit(1)).cast("bigint").alias("messages"),
+        quantiles.alias("_q"),
+        F.max("lag").alias("max_lag_s"),
+        F.avg((F.col("lag") > delay_seconds).cast("double")).alias("share_over_delay"),
+    )
+    return summary.select(
+        ASSET, "messages",
+        F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p95_lag_s"), F.col("_q")[2].alias("p99_lag_s"),
+        "max_lag_s", "share_over_delay",
+    )
