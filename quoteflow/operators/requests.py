@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions import coerce
-from quoteflow.schemas import ASSET, CLOSE, DATE, OPEN, PRICE_COLUMNS, VOLUME
+from quoteflow.schemas import ASSET, DATE, PRICE_COLUMNS, VOLUME
 
 MALFORMED = "malformed_json"
 INVALID_NUMBER = "invalid_number"

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from quoteflow.functions.messages import LENIENT_PATTERNS, parse_event_time
 from quoteflow.operators.windows import flatten_window, parse_quotes, quarantine_reason, tumbling_mean, window_mean_json
@@ -113,4 +112,3 @@ def test_quote_message_json_keeps_nulls_and_non_finite(spark):
     assert parsed["PrixOuverture"] != parsed["PrixOuverture"] and parsed["PrixCloture"] == float("inf")
     assert "Volume" in parsed and parsed["Volume"] is None
     assert "NaN" in value and '"NaN"' not in value
-    assert F is not None
