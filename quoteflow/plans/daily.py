@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.messages import quote_message_json
+from quoteflow.model.linear import LinearModel
 from quoteflow.operators import cleaning, ranking, reports
 from quoteflow.schemas import ASSET, DATE, QUOTE, QUOTE_COLUMNS, VOLUME
 from quoteflow.session import work_dir
@@ -86,8 +87,12 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leader_day_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per asset, the number of days on which it traded the day's top volume (ties all lead)."""
-    return ranking.leader_day_counts(clean_quotes(spark, folder))
+    """Per asset, the number of days on which it traded the day's top volume (ties all lead).
+
+    Days are counted once per asset, so exact repeats cannot change the
+    counts and the de-duplication shuffle is not needed.
+    """
+    return ranking.leader_day_counts(drop_incomplete(spark, folder))
 
 
 def write_reports(quotes: DataFrame, means_path: str, leaders_path: str) -> tuple[DataFrame, DataFrame]:
@@ -129,10 +134,8 @@ def publish_quotes_json(spark: SparkSession, folder: str, topic: Topic | None =
     return topic.read(spark).select(F.col("value").cast("string").alias("value"))
 
 
-def score_quotes(spark: SparkSession, folder: str, model=None) -> DataFrame:
+def score_quotes(spark: SparkSession, folder: str, model: LinearModel | None = None) -> DataFrame:
     """Stored quote rows with a finite volume, plus the predicted close."""
-    from quoteflow.model.linear import LinearModel
-
     model = model or LinearModel.recipe()
     quotes = _quotes(spark, folder)
     finite = F.col(VOLUME).isNotNull() & ~F.isnan(VOLUME) & (F.abs(F.col(VOLUME)) != float("inf"))
