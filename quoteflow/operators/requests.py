@@ -68,10 +68,41 @@ def _coerced(name: str) -> Column:
     )
 
 
-def normalize_requests(df: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
-    """Each request with ``_object`` (body is a JSON object), the five fields and ``_bad_number``."""
+def form_error() -> Column:
+    """The entry form's stricter rule over ``parse_fields`` columns: an error code, or null."""
+    missing = F.lit(False)
+    for name in _FIELDS:
+        kind, text = F.col(_kind(name)), F.col(_text(name))
+        missing = missing | kind.isin("absent", "null") | ((kind == "string") & (coerce.trimmed(text) == ""))
+    date_text = F.col(_text(DATE))
+    good_date = (
+        (F.col(_kind(DATE)) == "string")
+        & date_text.rlike(coerce.ISO_DAY)
+        & F.try_to_date(date_text, "yyyy-MM-dd").isNotNull()
+    )
+    bad_number = F.lit(False)
+    for name in PRICE_COLUMNS:
+        kind, text = F.col(_kind(name)), F.col(_text(name))
+        text_ok = (kind == "string") & coerce.trimmed(text).rlike(coerce.FINITE_DECIMAL_TEXT)
+        bad_number = bad_number | ~((kind == "number") | text_ok)
+    return (
+        F.when(~F.col("_object"), F.lit(MALFORMED))
+        .when(missing, F.lit(MISSING_FIELD))
+        .when(~good_date, F.lit(INVALID_DATE))
+        .when(bad_number, F.lit(INVALID_NUMBER))
+        .when(~coerce.is_finite(_coerced(VOLUME)), F.lit(NON_FINITE))
+    )
+
+
+def normalize_requests(df: DataFrame, body: str = "body", keep: list[str] | None = None,
+                       strict: bool = False) -> DataFrame:
+    """Each request with ``_object`` (body is a JSON object), the five fields and ``_bad_number``.
+
+    With ``strict`` a ``_form_error`` column carries the entry form's verdict too.
+    """
     keep = keep if keep is not None else list(df.columns)
     typed = parse_fields(df, body, keep)
+    extra = [form_error().alias("_form_error")] if strict else []
     numbers = typed.select(
         *[F.col(c) for c in keep],
         "_object",
@@ -79,11 +110,15 @@ def normalize_requests(df: DataFrame, body: str = "body", keep: list[str] | None
         F.col(_text(ASSET)).alias(ASSET),
         *[_coerced(name).alias(name) for name in PRICE_COLUMNS],
         *[F.col(_kind(name)) for name in PRICE_COLUMNS],
+        *extra,
     )
     bad = F.lit(False)
     for name in PRICE_COLUMNS:
         bad = bad | ((F.col(_kind(name)) != "absent") & F.col(name).isNull())
-    normalized = numbers.select(*[F.col(c) for c in keep], "_object", DATE, ASSET, *PRICE_COLUMNS, bad.alias("_bad_number"))
+    normalized = numbers.select(
+        *[F.col(c) for c in keep], "_object", DATE, ASSET, *PRICE_COLUMNS, bad.alias("_bad_number"),
+        *([F.col("_form_error")] if strict else []),
+    )
     # Parse counts as observed metrics; the observation also stops filters on
     # these columns from being inlined below the parse.
     return normalized.observe(
@@ -102,9 +137,18 @@ def error_code() -> Column:
     )
 
 
-def route_requests(df: DataFrame, body: str = "body") -> DataFrame:
-    """Normalized requests with an ``error`` column (null for accepted requests)."""
-    routed = normalize_requests(df, body).withColumn("error", error_code())
+def route_requests(df: DataFrame, body: str = "body", strict: bool = False) -> DataFrame:
+    """Normalized requests with an ``error`` column (null for accepted requests).
+
+    With ``strict`` the entry form's rule applies first: a request it rejects
+    carries the form's error code. Both rules read the same parsed fields, in
+    the same pass.
+    """
+    normalized = normalize_requests(df, body, strict=strict)
+    error = F.coalesce(F.col("_form_error"), error_code()) if strict else error_code()
+    routed = normalized.withColumn("error", error)
+    if strict:
+        routed = routed.drop("_form_error")
     # Accepted and rejected counts as observed metrics. The observation also
     # keeps filters on ``error`` from being inlined below the coercion steps.
     return routed.observe(
@@ -118,31 +162,4 @@ def form_errors(df: DataFrame, body: str = "body", keep: list[str] | None = None
     """The entry form's stricter rule: ``keep`` columns and ``error`` (null when the request passes)."""
     keep = keep if keep is not None else list(df.columns)
     typed = parse_fields(df, body, keep)
-    missing = F.lit(False)
-    for name in _FIELDS:
-        kind, text = F.col(_kind(name)), F.col(_text(name))
-        missing = missing | kind.isin("absent", "null") | ((kind == "string") & (coerce.trimmed(text) == ""))
-    date_text = F.col(_text(DATE))
-    good_date = (
-        (F.col(_kind(DATE)) == "string")
-        & date_text.rlike(coerce.ISO_DAY)
-        & F.try_to_date(date_text, "yyyy-MM-dd").isNotNull()
-    )
-    bad_number = F.lit(False)
-    for name in PRICE_COLUMNS:
-        kind, text = F.col(_kind(name)), F.col(_text(name))
-        text_ok = (kind == "string") & coerce.trimmed(text).rlike(coerce.FINITE_DECIMAL_TEXT)
-        bad_number = bad_number | ~((kind == "number") | text_ok)
-    facts = typed.select(
-        *[F.col(c) for c in keep], "_object",
-        missing.alias("_missing"), good_date.alias("_good_date"), bad_number.alias("_bad_number"),
-        _coerced(VOLUME).alias("_volume"),
-    )
-    error = (
-        F.when(~F.col("_object"), F.lit(MALFORMED))
-        .when(F.col("_missing"), F.lit(MISSING_FIELD))
-        .when(~F.col("_good_date"), F.lit(INVALID_DATE))
-        .when(F.col("_bad_number"), F.lit(INVALID_NUMBER))
-        .when(~coerce.is_finite(F.col("_volume")), F.lit(NON_FINITE))
-    )
-    return facts.select(*[F.col(c) for c in keep], error.alias("error"))
+    return typed.select(*[F.col(c) for c in keep], form_error().alias("error"))

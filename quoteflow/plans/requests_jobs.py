@@ -67,15 +67,18 @@ def require_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_publish(spark: SparkSession, folder: str, out: str | None = None, topic: Topic | None = None,
-                  model_path: str | None = None) -> DataFrame:
-    """Validate and score every request; publish accepted ones; keep rejects; return accepted rows."""
+                  model_path: str | None = None, strict: bool = False) -> DataFrame:
+    """Validate and score every request; publish accepted ones; keep rejects; return accepted rows.
+
+    With ``strict`` the entry form's stricter rule also rejects requests.
+    """
     out = out or work_dir(spark, "score_publish")
     if model_path is None:
         model_path = f"{out}/model"
         LinearModel.recipe().save(spark, model_path)
     model = LinearModel.load(spark, model_path)
     routed_path = f"{out}/routed"
-    scored = score_routed(route_requests(_requests(spark, folder)), model)
+    scored = score_routed(route_requests(_requests(spark, folder), strict=strict), model)
     scored.select(
         "request_id", "received_at", "body", "error", *QUOTE_FIELDS, PREDICTED, "outcome"
     ).write.mode("errorifexists").partitionBy("outcome").parquet(routed_path)

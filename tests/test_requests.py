@@ -113,3 +113,13 @@ def test_accepted_and_rejected_partition_the_requests(spark):
     rejected = [r.request_id for r in rows if r.error is not None]
     assert sorted(accepted + rejected) == list(range(len(bodies)))
     assert not set(accepted) & set(rejected)
+
+
+def test_strict_routing_applies_the_form_rule_first(spark):
+    allow_duplicate_keys(spark)
+    bodies = [body_with_volume(ABSENT), body_with_volume("nan"), body_with_volume(5)]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id bigint, body string")
+    lenient = {r.request_id: r.error for r in route_requests(df).collect()}
+    strict = {r.request_id: r.error for r in route_requests(df, strict=True).collect()}
+    assert lenient == {0: None, 1: "non_finite_feature", 2: None}
+    assert strict == {0: "missing_field", 1: "invalid_number", 2: None}
