@@ -24,3 +24,13 @@ def bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     checkpoint_root(small.sparkSession)
     table = small.checkpoint(eager=True)
     return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def small_or_none(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+    """``table`` materialized and hinted for broadcast if it has at most ``max_rows`` rows, else None.
+
+    For plans with a cheaper path when one side is small and another way beyond it.
+    """
+    checkpoint_root(table.sparkSession)
+    stored = table.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else None
