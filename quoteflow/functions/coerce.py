@@ -33,6 +33,7 @@ _NUMERIC_TYPE_NAME = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def allow_duplicate_keys(spark: SparkSession) -> None:
+    """Let a repeated JSON key parse, its last value winning, as request bodies need."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
@@ -47,6 +48,7 @@ def json_type(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when a VARIANT holds a JSON object."""
     return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
 
 
@@ -78,6 +80,7 @@ def field_string(v: Column, key: str) -> Column:
 
 
 def trimmed(text: Column) -> Column:
+    """``text`` without leading and trailing white space."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
@@ -107,4 +110,5 @@ def coerced_number(v: Column, key: str, absent_default: float = 0.0) -> Column:
 
 
 def is_finite(c: Column) -> Column:
+    """True for a number that is neither null, NaN nor infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))

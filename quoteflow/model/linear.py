@@ -34,6 +34,7 @@ RECIPE_INTERCEPT = 50.0
 
 @dataclass
 class LinearModel:
+    """A fitted (or given) line ``label = intercept + slope * feature``."""
     slope: float
     intercept: float
     feature: str = VOLUME
@@ -58,6 +59,7 @@ class LinearModel:
         return cls(float(lr.coefficients[0]), float(lr.intercept), feature, label, fitted)
 
     def predict(self, feature: Column | None = None) -> Column:
+        """The prediction as a column expression over ``feature`` (the model's feature column by default)."""
         x = F.col(self.feature) if feature is None else feature
         return F.lit(self.intercept) + F.lit(self.slope) * x.cast("double")
 
@@ -81,6 +83,7 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """A model saved by ``save``, with its MLlib pipeline when one was saved."""
         base = path.rstrip("/")
         row = spark.read.parquet(f"{base}/coefficients").first()
         pipeline = None

@@ -24,6 +24,7 @@ TEST_FRACTION = 0.2
 
 
 def finite(name: str):
+    """True where column ``name`` is neither null, NaN nor infinite."""
     c = F.col(name)
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
 

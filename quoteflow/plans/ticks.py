@@ -29,6 +29,7 @@ MESSAGE_FIELDS = [DATE, ASSET, OPEN, CLOSE, VOLUME]
 
 
 def parsed_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored records parsed as the stream parses them: offset, text, fields, event time."""
     return parse_quotes(quote_ticks(spark, folder))
 
 

@@ -19,6 +19,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
@@ -39,6 +40,7 @@ def data_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
+    """Write ``text`` as the whole content of the file at ``path``."""
     fs, p = _fs_and_path(spark, path)
     out = fs.create(p, overwrite)
     try:
@@ -48,6 +50,7 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of the file at ``path``, or None when there is none."""
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return None
@@ -60,6 +63,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly in ``path`` (empty when it does not exist)."""
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return []
@@ -67,6 +71,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst``, creating the parent of ``dst`` when needed."""
     fs, s = _fs_and_path(spark, src)
     _, d = _fs_and_path(spark, dst)
     parent = d.getParent()
@@ -101,5 +106,6 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file-system scheme and authority filled in."""
     fs, p = _fs_and_path(spark, path)
     return str(fs.makeQualified(p).toString())

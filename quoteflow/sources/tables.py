@@ -13,10 +13,12 @@ from quoteflow.session import prepare
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of the stored table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The stored table ``name`` of ``folder`` (lazy; projections and filters reach the scan)."""
     prepare(spark)
     return spark.read.parquet(table_path(folder, name))
 

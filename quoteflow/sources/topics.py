@@ -44,6 +44,7 @@ class Topic:
 
     @property
     def is_kafka(self) -> bool:
+        """True when the topic lives on a Kafka broker."""
         return self.format == "kafka"
 
     def _files_location(self) -> tuple[str, dict]:

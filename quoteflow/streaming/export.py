@@ -44,6 +44,7 @@ TARGET = "target"
 
 
 def overflow_name(batch_id: int) -> str:
+    """The overflow folder name of batch ``batch_id``."""
     return f"batch_{batch_id}.csv"
 
 
@@ -71,9 +72,11 @@ class RoutedCsvExport:
         self.route_log = route_log.rstrip("/")
 
     def route_path(self, batch_id: int) -> str:
+        """Where the route of ``batch_id`` is recorded."""
         return f"{self.route_log}/batch_{batch_id}"
 
     def destination_path(self, route: str) -> str:
+        """The folder a route writes into."""
         return self.target if route == TARGET else f"{self.overflow_dir}/{route}"
 
     def choose_route(self, spark: SparkSession, batch_id: int) -> str:

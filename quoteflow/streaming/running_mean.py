@@ -23,6 +23,7 @@ from quoteflow.sources.topics import Topic
 
 
 def running_means(records: DataFrame) -> DataFrame:
+    """Message count and mean close per asset over records that are JSON objects."""
     parsed = parse_quotes(records, keep=[])
     objects = parsed.where(is_json_object(F.col("json_string")))
     return objects.groupBy(ASSET).agg(
@@ -31,6 +32,8 @@ def running_means(records: DataFrame) -> DataFrame:
 
 
 class AppendUpdates:
+    """The per-batch function: a batch's updated rows go to a folder owned by its id."""
+
     def __init__(self, out: str):
         self.out = out.rstrip("/")
 
@@ -40,6 +43,7 @@ class AppendUpdates:
 
 def start_running_means(spark: SparkSession, source: Topic, out: str, checkpoint: str,
                         trigger: str | None = "availableNow", starting: str = "earliest") -> StreamingQuery:
+    """Start the running mean in update mode; with ``availableNow`` it drains and stops."""
     records = source.read_stream(spark, starting=starting, checkpoint=checkpoint)
     writer = (
         running_means(records).writeStream.outputMode("update")

@@ -91,8 +91,10 @@ def start_request_scoring(spark: SparkSession, requests_path: str, out: str, che
 
 
 def read_accepted(spark: SparkSession, out: str) -> DataFrame:
+    """Every accepted, scored request written by the request stream under ``out``."""
     return spark.read.parquet(f"{out.rstrip('/')}/accepted").select(*SCORED_REQUEST_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Every rejected request written by the request stream under ``out``."""
     return spark.read.parquet(f"{out.rstrip('/')}/rejects").select("request_id", "body", "error")
