@@ -35,6 +35,7 @@ RECIPE_INTERCEPT = 50.0
 @dataclass
 class LinearModel:
     """A fitted (or given) line ``label = intercept + slope * feature``."""
+
     slope: float
     intercept: float
     feature: str = VOLUME
