@@ -86,7 +86,7 @@ def test_per_file_counts_types_and_report(spark, data_dir, scale, scratch):
     for path, content in files.items():
         if not is_quote_file(path):
             continue
-        header = header or content.split("\n", 1)[0].lstrip("﻿").rstrip("\r").split(",")
+        header = header or content.split("\n", 1)[0].lstrip("\ufeff").rstrip("\r").split(",")
         rows = [quote_row(c) for c in data_lines(content)]
         for cells in data_lines(content):
             for i, name in enumerate(["Date", "Cryptomonnaie", "PrixOuverture", "PrixCloture", "Volume"]):
@@ -138,6 +138,7 @@ def test_scored_messages_read_back_as_the_scored_rows(spark, data_dir, scale, sc
 
 def test_replay_equals_the_stream_report(spark, data_dir, scale):
     folder = folder_of(data_dir, scale)
+
     def canon(rows):
         return sorted((tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows), key=repr)
 
