@@ -105,6 +105,13 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile()]
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` (and its parents) when it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file-system scheme and authority filled in."""
     fs, p = _fs_and_path(spark, path)

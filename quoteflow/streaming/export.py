@@ -130,7 +130,12 @@ def start_file_export(spark: SparkSession, watched: str, target: str, overflow_d
                       checkpoint: str, schema: T.StructType = QUOTE, fmt: str = "parquet",
                       every: str | None = None, route_log: str | None = None,
                       batch_function=None) -> StreamingQuery:
-    """Start the export; without ``every`` it drains the new files and stops."""
+    """Start the export; without ``every`` it drains the new files and stops.
+
+    A watched folder that does not exist yet is created, so the export can be
+    scheduled before the first file lands.
+    """
+    fs.ensure_folder(spark, watched)
     watched_q = fs.qualified(spark, watched)
     for name, path in (("target", target), ("overflow_dir", overflow_dir), ("checkpoint", checkpoint)):
         if path and _inside(fs.qualified(spark, path), watched_q):
