@@ -105,7 +105,7 @@ def main(argv: list[str] | None = None, stop: bool = True) -> int:
 
         query = start_file_export(spark, args.watched, args.target, args.overflow, args.checkpoint, every=args.every)
         query.awaitTermination()
-        summary["input_rows"] = sum(p["numInputRows"] for p in query.recentProgress)
+        summary["batches_with_rows"] = sum(1 for p in query.recentProgress if p["numInputRows"] > 0)
     print(json.dumps(summary, default=str))
     if stop:
         spark.stop()

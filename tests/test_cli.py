@@ -37,12 +37,12 @@ def test_file_export_command(spark, scratch, capsys):
     args = ["file-export", "--watched", f"{scratch}/watched", "--target", f"{scratch}/target",
             "--overflow", f"{scratch}/overflow", "--checkpoint", f"{scratch}/ck"]
     main(args, stop=False)
-    assert last_json(capsys)["input_rows"] == 0
+    assert last_json(capsys)["batches_with_rows"] == 0
     rows = [(dt.date(2024, 3, 1), "AAA", 1.0, 2.0, 3.0)]
     spark.createDataFrame(rows, QUOTE).coalesce(1).write.parquet(f"{scratch}/staging")
     (part,) = [n for n in fs.list_names(spark, f"{scratch}/staging") if n.endswith(".parquet")]
     fs.rename(spark, f"{scratch}/staging/{part}", f"{scratch}/watched/drop-1.parquet")
     main(args, stop=False)
-    assert last_json(capsys)["input_rows"] == 1
+    assert last_json(capsys)["batches_with_rows"] == 1
     exported = read_export(spark, f"{scratch}/target", f"{scratch}/overflow").collect()
     assert [(r.Cryptomonnaie, r.destination) for r in exported] == [("AAA", "target")]
