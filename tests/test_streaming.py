@@ -159,3 +159,16 @@ def test_window_state_in_rocksdb(spark, scratch):
     publish(spark, source, [("10:01", "A", 10), ("10:05", "A", 30), ("10:40", "A", 1)])
     run_once(spark, source, sink, f"{scratch}/ck", state_partitions=2, rocksdb=True)
     assert emitted(spark, sink) == [("10:00", "10:10", 20.0)]
+
+
+def test_lenient_patterns_read_a_bare_day_as_midnight(spark, scratch):
+    from quoteflow.functions.messages import LENIENT_PATTERNS
+
+    source = Topic("in", format="parquet", path=f"{scratch}/in")
+    sink = Topic("out", format="parquet", path=f"{scratch}/out")
+    bodies = [{"Date": "2024-03-01", "Cryptomonnaie": "A", "PrixCloture": 4.0},
+              {"Date": "2024-03-01 00:05:00", "Cryptomonnaie": "A", "PrixCloture": 6.0},
+              {"Date": "2024-03-01 01:00:00", "Cryptomonnaie": "A", "PrixCloture": 1.0}]
+    source.publish(spark.createDataFrame([(json.dumps(b),) for b in bodies], "value string"))
+    run_once(spark, source, sink, f"{scratch}/ck", state_partitions=2, patterns=LENIENT_PATTERNS)
+    assert emitted(spark, sink) == [("00:00", "00:10", 5.0)]
