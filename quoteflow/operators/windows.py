@@ -35,7 +35,8 @@ def parse_quotes(records: DataFrame, schema: T.StructType = QUOTE_MESSAGE, keep:
     keep = ["offset"] if keep is None else keep
     text = records.select(*[F.col(c) for c in keep], decode_payload("value").alias("json_string"))
     parsed = text.select("*", parse_json("json_string", schema).alias("_m"))
-    fields = [F.col(f"_m.{f.name}").alias(f.name) for f in schema.fields]
+    fields = [_number_or_null(f.name, f.dataType) if isinstance(f.dataType, (T.FloatType, T.DoubleType))
+              else F.col(f"_m.{f.name}").alias(f.name) for f in schema.fields]
     timed = parsed.select(*[F.col(c) for c in keep], "json_string", *fields).withColumn(
         "event_time", parse_event_time(F.col(DATE), patterns)
     )
@@ -59,6 +60,20 @@ def window_end_of(time_col: str, seconds: int = 600) -> F.Column:
     return F.timestamp_micros((F.floor(F.unix_micros(F.col(time_col)) / F.lit(micros)) + 1) * F.lit(micros))
 
 
+def _number_or_null(name: str, data_type: T.DataType) -> F.Column:
+    """A price field, null when its value was quoted text.
+
+    The JSON reader turns the quoted words "NaN" and "Infinity" into numbers;
+    a quoted value is text, not a number. Only a non-finite value can have
+    come from such text, so the raw text is searched only for those (the
+    conjunction stops at its first false term).
+    """
+    value = F.col(f"_m.{name}")
+    non_finite = F.isnan(value) | (F.abs(value) == float("inf"))
+    quoted = F.col("json_string").rlike(rf'"{name}"\s*:\s*"')
+    return F.when(non_finite & quoted, F.lit(None).cast(data_type)).otherwise(value).alias(name)
+
+
 def tumbling_mean(events: DataFrame, size: str = WINDOW, time_col: str = "event_time",
                   key: str = ASSET, value: str = CLOSE) -> DataFrame:
     """Mean ``value`` per ``key`` and epoch-aligned window of ``size`` (rows without time dropped)."""

@@ -112,3 +112,13 @@ def test_quote_message_json_keeps_nulls_and_non_finite(spark):
     assert parsed["PrixOuverture"] != parsed["PrixOuverture"] and parsed["PrixCloture"] == float("inf")
     assert "Volume" in parsed and parsed["Volume"] is None
     assert "NaN" in value and '"NaN"' not in value
+
+
+def test_quoted_non_finite_words_are_text_not_numbers(spark):
+    payloads = [
+        '{"Date": "x", "PrixOuverture": "NaN", "PrixCloture": NaN, "Volume": "Infinity"}',
+        '{"Date": "x", "PrixOuverture": Infinity, "PrixCloture": "1.5", "Volume": -Infinity}',
+    ]
+    first, second = parse_quotes(records(spark, payloads)).orderBy("offset").collect()
+    assert first.PrixOuverture is None and first.PrixCloture != first.PrixCloture and first.Volume is None
+    assert second.PrixOuverture == float("inf") and second.PrixCloture is None and second.Volume == float("-inf")
