@@ -153,3 +153,14 @@ def test_model_roundtrip_predicts_alike(spark, data_dir, scale):
     (fit,) = model_jobs.fit_linear(spark, folder).collect()
     assert row.max_diff == 0.0
     assert row.slope == pytest.approx(fit.slope, rel=1e-9) and row.intercept == pytest.approx(fit.intercept, rel=1e-9)
+
+
+def test_live_report_emits_only_closed_windows(spark, data_dir):
+    folder = folder_of(data_dir, "sf0.01")
+
+    def canon(rows):
+        return {tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows}
+
+    live = canon(stream_jobs.stream_report_live(spark, folder).collect())
+    drained = canon(stream_jobs.stream_report(spark, folder).collect())
+    assert live <= drained and len(live) > 0
