@@ -112,10 +112,14 @@ def resent_payloads(spark: SparkSession, folder: str, max_broadcast_rows: int =
         F.count(F.lit(1)).cast("bigint").alias("copies"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
-    ).where(F.col("copies") >= 2).drop("_digest", "_size")
+    ).where(F.col("copies") >= 2)
     small = small_or_none(repeated, max_broadcast_rows)
     if small is not None:
-        texts = ticks.join(small, ticks["offset"] == small["first_offset"])
+        # The digest is checked again on the few joined rows, so a repeated
+        # offset could never attach another record's text to a group.
+        texts = ticks.join(small, ticks["offset"] == small["first_offset"]).where(
+            F.sha2(F.col("value"), 256) == F.col("_digest")
+        ).dropDuplicates(["_digest", "_size"])
         return texts.select(decode("value").alias("json_string"), "copies", "first_offset", "last_offset")
     groups = ticks.groupBy("value").agg(
         F.count(F.lit(1)).cast("bigint").alias("copies"),
