@@ -56,12 +56,10 @@ def with_lineage(df: DataFrame) -> DataFrame:
 def write_csv_part(df: DataFrame, path: str, parts: int = 1) -> None:
     """Write ``df`` as headerless CSV into a new folder ``path``, in ``parts`` part files.
 
-    A batch already held in ``parts`` partitions is written as it is; a larger
-    one is read in parallel and then repartitioned, rather than coalesced,
-    which would read it all in ``parts`` tasks.
+    The batch is read in parallel and then repartitioned, rather than
+    coalesced, which would read it all in ``parts`` tasks.
     """
-    out = df if df.rdd.getNumPartitions() <= parts else df.repartition(parts)
-    out.write.mode("errorifexists").options(**CSV_EXACT).option("header", "false").csv(path)
+    df.repartition(parts).write.mode("errorifexists").options(**CSV_EXACT).option("header", "false").csv(path)
 
 
 def part_prefix(batch_id: int) -> str:
