@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteflow.llm import repeats, symbols
 
 WINDOW = 50
-GRAM = 24
+GRAM = 12
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 

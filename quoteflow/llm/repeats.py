@@ -6,11 +6,12 @@ hash of some window. The choice depends on the window's content alone, so equal
 windows always contain an equal chosen gram at the same place, and windows need
 comparing only where a gram recurs.
 
-1. Count the chosen grams. A bitmap of fixed size marks those that recur; with
-   many more texts it lets more grams through, never fewer.
-2. Take each recurring gram with its context: all symbols of the windows around
-   it. A context that its own task has already met in an earlier text is settled
-   there, so a passage that fills a third of all texts costs one row a task.
+1. A window holds at least half of the symbols that it has beside its gram on one
+   side, so count both half-extended grams. A bitmap of fixed size marks those that
+   recur; with many more texts it lets more through, never fewer.
+2. Take each gram of which a side recurs with its context: all symbols of the windows
+   around it. A context that its own task has already met in an earlier text is
+   settled there, so a passage that fills a third of all texts costs one row a task.
 3. Group the other contexts by gram and compare their windows exactly.
 
 Each step's rows come from the texts again, so a lost executor costs a rerun of
@@ -29,10 +30,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.llm import symbols
+from quoteflow.llm.storage import checkpointed
 
 BITMAP_BITS = 26
+CODE_BITS = 40
+TOUCHED_BITS = 20
 SEEN_CONTEXTS = 1 << 17
 _LAST = (1 << 63) - 1
+_LEFT = np.uint64(0xA5A5A5A5A5A5A5A5)
 
 
 class Rule(NamedTuple):
@@ -63,13 +68,23 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return pick(values[: len(values) - (width - size)], values[width - size :]) if size < width else values
 
 
-def chosen_grams(codes: np.ndarray, bounds: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the grams to compare from: at least one in every window."""
-    none = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+class Grams(NamedTuple):
+    """Chosen grams: place and hash of each, and the hashes of its extensions to either
+    side by half of a window's other symbols (0 where the text ends before)."""
+
+    at: np.ndarray
+    code: np.ndarray
+    sides: np.ndarray
+
+
+def chosen_grams(codes: np.ndarray, bounds: np.ndarray, rule: Rule) -> Grams:
+    """The grams to compare from: at least one in every window."""
+    none = Grams(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((2, 0), np.uint64))
     if len(codes) < rule.window:
         return none
     spread = symbols.byte_codes(codes) if codes.dtype == np.uint8 else symbols.mixed(codes.astype(np.uint64))
-    grams = symbols.gram_codes(symbols.prefix_sums(spread), rule.gram)
+    sums = symbols.prefix_sums(spread)
+    grams = symbols.gram_codes(sums, rule.gram)
     rank = (grams >> np.uint64(32)).astype(np.uint32)
     for back in range(1, rule.gram):
         over = bounds[1:] - back
@@ -81,13 +96,19 @@ def chosen_grams(codes: np.ndarray, bounds: np.ndarray, rule: Rule) -> tuple[np.
     at = np.flatnonzero(_sliding(np.maximum, padded, width) == rank)
     row = np.searchsorted(bounds, at, "right") - 1
     inside = (at + rule.gram <= bounds[row + 1]) & (np.minimum(at + rule.window, bounds[row + 1]) - np.maximum(at - width + 1, bounds[row]) >= rule.window)
-    return at[inside], grams[at[inside]]
+    at, row = at[inside], row[inside]
+    more = (rule.window - rule.gram + 1) // 2
+    before, after = np.maximum(at - more, bounds[row]), np.minimum(at + rule.gram + more, bounds[row + 1])
+    left = np.where(at - before == more, symbols.run_codes(sums, before, at + rule.gram) ^ _LEFT, 0)
+    right = np.where(after - at == more + rule.gram, symbols.run_codes(sums, at, after), 0)
+    return Grams(at, grams[at], np.stack([left, right]) >> np.uint64(64 - CODE_BITS))
 
 
 def _gram_rows(rule: Rule) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in symbols.slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([pa.array(chosen_grams(*rule.read(part), rule)[1].view(np.int64))], ["gram"])
+            sides = chosen_grams(*rule.read(part), rule).sides.ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(sides[sides > 0].view(np.int64))], ["gram"])
 
     return rows
 
@@ -95,16 +116,22 @@ def _gram_rows(rule: Rule) -> Callable:
 def recurring(texts: DataFrame, rule: Rule) -> np.ndarray:
     """A bitmap over gram hashes in which every gram that occurs twice is marked."""
     grams = texts.select("text").mapInArrow(_gram_rows(rule), "gram long").groupBy("gram").count().where("count > 1")
-    slot = F.shiftrightunsigned("gram", 64 - BITMAP_BITS)
-    cells = grams.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - BITMAP_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    marked = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
+    return bitmap(grams, BITMAP_BITS, CODE_BITS)
+
+
+def bitmap(codes: DataFrame, bits: int, code_bits: int = 64) -> np.ndarray:
+    """2 ** bits bits, with those set that the first bits of the only column name."""
+    slot = F.shiftrightunsigned(codes[codes.columns[0]], code_bits - bits)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
+    cells = codes.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marked = np.zeros(1 << (bits - 6), np.uint64)
     marked[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
     return marked
 
 
-def _marked(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    slot = grams >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+def _recurs(marked: np.ndarray, grams: Grams) -> np.ndarray:
+    slot = grams.sides >> np.uint64(CODE_BITS - BITMAP_BITS)
+    return (((marked[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1) & (grams.sides > 0)).any(axis=0)
 
 
 _OPEN = "gram long, place long, text_key long, at long, before int, context binary, start long, stop long"
@@ -118,14 +145,14 @@ def _merged(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _context_rows(rule: Rule, bitmap) -> Callable:
+def _context_rows(rule: Rule, marked) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, tuple[int, int]] = {}
         for batch, part in symbols.slices(batches, "text"):
             codes, bounds = rule.read(part)
-            at, grams = chosen_grams(codes, bounds, rule)
-            keep = _marked(bitmap.value, grams)
-            at, grams = at[keep], grams[keep]
+            chosen = chosen_grams(codes, bounds, rule)
+            keep = _recurs(marked.value, chosen)
+            at, grams = chosen.at[keep], chosen.code[keep]
             row = np.searchsorted(bounds, at, "right") - 1
             low = np.maximum(at - rule.window + rule.gram, bounds[row])
             high = np.minimum(at + rule.window, bounds[row + 1])
@@ -226,15 +253,24 @@ def _span_rows(rule: Rule, kind: np.dtype) -> Callable:
 def repeated_spans(texts: DataFrame, rule: Rule, kind: type) -> DataFrame:
     """Spans of symbols covered by windows that also start earlier: place, text_key,
     start, stop. Spans of one text may touch or overlap. `texts` comes from `with_keys`."""
-    bitmap = texts.sparkSession.sparkContext.broadcast(recurring(texts, rule))
-    contexts = texts.select("text", "place", "text_key").mapInArrow(_context_rows(rule, bitmap), _OPEN)
+    marked = texts.sparkSession.sparkContext.broadcast(recurring(texts, rule))
+    contexts = texts.select("text", "place", "text_key").mapInArrow(_context_rows(rule, marked), _OPEN)
     return contexts.repartition("gram").sortWithinPartitions("gram", "place", "at").mapInArrow(_span_rows(rule, np.dtype(kind)), "place long, text_key long, start long, stop long")
 
 
 def texts_with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each text with its sorted list of spans (null if it has none)."""
+    """Each text with its sorted list of spans (null if it has none). Only texts that a
+    bitmap of fixed size gives as touched are shuffled for the join."""
+    spans = checkpointed(spans)
+    key = F.xxhash64("place", "text_key")
+    touched = bitmap(spans.select(key), TOUCHED_BITS).tobytes()
+    slot = F.shiftrightunsigned(key, 64 - TOUCHED_BITS)
+    byte = F.conv(F.hex(F.substring(F.lit(touched), (F.shiftright(slot, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    hit = F.call_function("getbit", byte, slot.bitwiseAND(F.lit(7)).cast("int")) == 1
     lists = spans.groupBy("place", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    return texts.join(lists, ["place", "text_key"], "left")
+    columns = [*texts.columns, "spans"]
+    joined = texts.where(hit).join(lists, ["place", "text_key"], "left").select(columns)
+    return joined.unionByName(texts.where(~hit).withColumn("spans", F.lit(None).cast(lists.schema["spans"].dataType)))
 
 
 def joined_spans(spans: list | None) -> list[tuple[int, int]]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteflow.llm import repeats, symbols
 
 WINDOW = 20
-GRAM = 8
+GRAM = 5
 GROUP_SUFFIXES = 1 << 18
 _RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
