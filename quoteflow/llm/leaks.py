@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm import symbols
-from quoteflow.llm.repeats import bitmap
+from quoteflow.llm.repeats import bitmap, is_set
 
 WINDOW = 8
 LEAST_LITERALS = 4
@@ -70,8 +70,7 @@ def _windows(key: str, marked=None) -> Callable:
             filled = np.append(0, np.cumsum(slot))
             at = np.flatnonzero((row[: len(windows)] == row[WINDOW - 1 :]) & (filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LEAST_LITERALS)) if len(windows) else np.zeros(0, np.int64)
             if marked is not None:
-                bit = windows[at] >> np.uint64(64 - BITMAP_BITS)
-                at = at[(marked.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1]
+                at = at[is_set(marked.value, windows[at] >> np.uint64(64 - BITMAP_BITS))]
             owner = row[at]
             values = np.where(slot, value | np.uint64(1), 0).view(np.int64)[at[:, None] + np.arange(WINDOW)].ravel()
             values = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW), pa.array(values))
@@ -97,7 +96,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item
     shape = "{} long, text_key long, at long, code long, values array<long>"
     items = _keyed(items, item_col, text_col, "item_id").distinct().mapInArrow(_windows("item_id"), shape.format("item_id")).withColumnsRenamed({"text_key": "item_key", "at": "item_at", "values": "item_values"})
     sizes = items.groupBy("item_id", "item_key").agg(F.count("*").alias("n_item_windows"))
-    marked = spark.sparkContext.broadcast(bitmap(items.select("code"), BITMAP_BITS))
+    marked = spark.sparkContext.broadcast(bitmap(items.select(F.shiftrightunsigned("code", 64 - BITMAP_BITS)), BITMAP_BITS))
     found = _keyed(docs, id_col, text_col, "doc_id").mapInArrow(_windows("doc_id", marked), shape.format("doc_id"))
     pairs = found.join(items, "code").withColumn("shift", F.col("at") - F.col("item_at"))
     slots = F.filter(F.arrays_zip("item_values", "values"), lambda x: x["item_values"] != 0)

@@ -71,7 +71,7 @@ def fill_sequences(counts: dict[int, int], sequence: int = SEQUENCE, rounds: int
     for length, count in counts.items():
         left[length] = count
     total, filled = np.maximum(left, 1), []
-    weights = np.ones(sequence + 1)
+    weights = 1 + np.arange(sequence + 1) / (8 * sequence)
     for turn in range(rounds):
         prices = np.where(left > 0, weights * np.arange(sequence + 1), 0)[1:]
         if not prices.any():

@@ -58,7 +58,7 @@ def with_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The id and text with a sort key (texts without an id come last) and a text
     key, which together tell rows apart even where ids repeat."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("place"), F.xxhash64(text).alias("text_key"))
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("place"), F.hash(text).alias("text_key"))
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -116,25 +116,33 @@ def _gram_rows(rule: Rule) -> Callable:
 def recurring(texts: DataFrame, rule: Rule) -> np.ndarray:
     """A bitmap over gram hashes in which every gram that occurs twice is marked."""
     grams = texts.select("text").mapInArrow(_gram_rows(rule), "gram long").groupBy("gram").count().where("count > 1")
-    return bitmap(grams, BITMAP_BITS, CODE_BITS)
+    high = F.shiftright("gram", CODE_BITS - BITMAP_BITS)
+    low = F.col("gram").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
+    return bitmap(grams.select(F.explode(F.array(high, low + (1 << BITMAP_BITS)))), BITMAP_BITS + 1)
 
 
-def bitmap(codes: DataFrame, bits: int, code_bits: int = 64) -> np.ndarray:
-    """2 ** bits bits, with those set that the first bits of the only column name."""
-    slot = F.shiftrightunsigned(codes[codes.columns[0]], code_bits - bits)
+def bitmap(slots: DataFrame, bits: int) -> np.ndarray:
+    """2 ** bits bits, of which those are set that the only column names."""
+    slot = F.col(slots.columns[0])
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
-    cells = codes.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    cells = slots.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
     marked = np.zeros(1 << (bits - 6), np.uint64)
     marked[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
     return marked
 
 
+def is_set(marked: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (marked[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
 def _recurs(marked: np.ndarray, grams: Grams) -> np.ndarray:
-    slot = grams.sides >> np.uint64(CODE_BITS - BITMAP_BITS)
-    return (((marked[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1) & (grams.sides > 0)).any(axis=0)
+    """Whether a side of each gram is marked, by its first bits and by its last."""
+    high = grams.sides >> np.uint64(CODE_BITS - BITMAP_BITS)
+    low = grams.sides & np.uint64((1 << BITMAP_BITS) - 1)
+    return (is_set(marked, high) & is_set(marked, low + np.uint64(1 << BITMAP_BITS)) & (grams.sides > 0)).any(axis=0)
 
 
-_OPEN = "gram long, place long, text_key long, at long, before int, context binary, start long, stop long"
+_OPEN = "gram long, place long, text_key int, at long, before int, context binary, start long, stop long"
 _NAMES = ["gram", "place", "text_key", "at", "before", "context", "start", "stop"]
 
 
@@ -175,10 +183,10 @@ def _context_rows(rule: Rule, marked) -> Callable:
                 head = _merged(row[done], start, stop)
                 tail = np.append(head[1:], len(done)) - 1
                 n, of = len(head), done[head]
-                yield pa.RecordBatch.from_arrays([pa.array(text_key[of]), pa.array(place[of]), pa.array(text_key[of]), pa.array(at_row[of]), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(start[head]), pa.array(stop[tail])], _NAMES)
+                yield pa.RecordBatch.from_arrays([pa.array(text_key[of].astype(np.int64)), pa.array(place[of]), pa.array(text_key[of]), pa.array(at_row[of]), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(start[head]), pa.array(stop[tail])], _NAMES)
             left = np.flatnonzero(~settled)
             n = len(left)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[left].view(np.int64)), pa.array(place[left]), pa.array(text_key[left]), pa.array(at_row[left]), pa.array(before[left].astype(np.int32)), pa.array([contexts[i] for i in left.tolist()], pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], _NAMES)
+            yield pa.RecordBatch.from_arrays([pa.array((grams[left] >> np.uint64(64 - CODE_BITS)).view(np.int64)), pa.array(place[left]), pa.array(text_key[left]), pa.array(at_row[left]), pa.array(before[left].astype(np.int32)), pa.array([contexts[i] for i in left.tolist()], pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], _NAMES)
 
     return rows
 
@@ -255,7 +263,7 @@ def repeated_spans(texts: DataFrame, rule: Rule, kind: type) -> DataFrame:
     start, stop. Spans of one text may touch or overlap. `texts` comes from `with_keys`."""
     marked = texts.sparkSession.sparkContext.broadcast(recurring(texts, rule))
     contexts = texts.select("text", "place", "text_key").mapInArrow(_context_rows(rule, marked), _OPEN)
-    return contexts.repartition("gram").sortWithinPartitions("gram", "place", "at").mapInArrow(_span_rows(rule, np.dtype(kind)), "place long, text_key long, start long, stop long")
+    return contexts.repartition("gram").sortWithinPartitions("gram", "place", "at").mapInArrow(_span_rows(rule, np.dtype(kind)), "place long, text_key int, start long, stop long")
 
 
 def texts_with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -263,8 +271,8 @@ def texts_with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     bitmap of fixed size gives as touched are shuffled for the join."""
     spans = checkpointed(spans)
     key = F.xxhash64("place", "text_key")
-    touched = bitmap(spans.select(key), TOUCHED_BITS).tobytes()
     slot = F.shiftrightunsigned(key, 64 - TOUCHED_BITS)
+    touched = bitmap(spans.select(slot), TOUCHED_BITS).tobytes()
     byte = F.conv(F.hex(F.substring(F.lit(touched), (F.shiftright(slot, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     hit = F.call_function("getbit", byte, slot.bitwiseAND(F.lit(7)).cast("int")) == 1
     lists = spans.groupBy("place", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))

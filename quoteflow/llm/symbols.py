@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 BLANKS = b"\x20\x09\x0a\x0b\x0c\x0d"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 64, 256, np.uint64)
