@@ -21,13 +21,18 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.functions.json_text import is_one_value
+
 _DIGITS = r"[0-9](?:_?[0-9])*"
 _DECIMAL = rf"(?:{_DIGITS}\.(?:{_DIGITS})?|\.{_DIGITS}|{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
 # Text a float parser accepts: sign, digits with single underscores, point, exponent, or a special value.
-NUMBER_TEXT = rf"^[+-]?(?:{_DECIMAL}|(?i:nan|inf|infinity))$"
+NUMBER_TEXT = rf"^[+-]?(?:{_DECIMAL}|(?i:nan|inf|infinity))\z"
 # Text of a finite decimal number, as the entry form accepts it: no underscores, no specials.
-FINITE_DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+FINITE_DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+# The white space that a float parser skips around a number.
+_SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 
 _NUMERIC_TYPE_NAME = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
@@ -38,8 +43,8 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT, or null when it is not one valid JSON value."""
+    return F.when(is_one_value(body), F.try_parse_json(body))
 
 
 def json_type(v: Column) -> Column:
@@ -47,10 +52,6 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_object(v: Column) -> Column:
-    """True when a VARIANT holds a JSON object."""
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
-
 
 def field(v: Column, key: str) -> Column:
     """The VARIANT at ``$.key``: SQL null when absent, a VARIANT null when JSON null."""
@@ -69,10 +70,6 @@ def kind_of_type(t: Column) -> Column:
     )
 
 
-def field_kind(v: Column, key: str) -> Column:
-    """The kind of ``$.key`` in a VARIANT (see ``kind_of_type``)."""
-    return kind_of_type(json_type(field(v, key)))
-
 
 def field_string(v: Column, key: str) -> Column:
     """``$.key`` as text (null when absent or JSON null)."""
@@ -81,7 +78,7 @@ def field_string(v: Column, key: str) -> Column:
 
 def trimmed(text: Column) -> Column:
     """``text`` without leading and trailing white space."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, rf"^{_SPACE}|{_SPACE}\z", "")
 
 
 def text_to_number(text: Column) -> Column:
@@ -93,21 +90,10 @@ def text_to_number(text: Column) -> Column:
         .when(lower.isin("nan", "-nan"), F.lit(float("nan")))
         .when(lower.isin("inf", "infinity"), F.lit(float("inf")))
         .when(lower.isin("-inf", "-infinity"), F.lit(float("-inf")))
-        .otherwise(F.regexp_replace(t, "_", "").cast("double"))
+        .otherwise(F.regexp_replace(t, "_", "").try_cast("double"))
     )
 
 
-def coerced_number(v: Column, key: str, absent_default: float = 0.0) -> Column:
-    """The scoring endpoint's number for ``$.key`` (see the module rule)."""
-    kind = field_kind(v, key)
-    return (
-        F.when(kind == "absent", F.lit(absent_default))
-        .when(kind == "number", F.try_variant_get(v, f"$.{key}", "double"))
-        .when(kind == "boolean", F.when(F.try_variant_get(v, f"$.{key}", "boolean"), 1.0).otherwise(0.0))
-        .when(kind == "string", text_to_number(field_string(v, key)))
-        .otherwise(F.lit(None).cast("double"))
-    )
-
 
 def is_finite(c: Column) -> Column:
     """True for a number that is neither null, NaN nor infinite."""

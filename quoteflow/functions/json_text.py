@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 def json_string(c: Column) -> Column:
     """A JSON string literal for ``c`` (escaped by ``to_json``), or ``null``."""
     wrapped = F.to_json(F.struct(c.cast("string").alias("v")))
-    literal = F.regexp_extract(wrapped, r'^\{"v":(.*)\}$', 1)
+    literal = F.substring(wrapped, F.lit(6), F.length(wrapped) - 6)
     return F.when(c.isNull(), F.lit("null")).otherwise(literal)
 
 
@@ -34,3 +34,17 @@ def json_object(fields: list[tuple[str, Column]]) -> Column:
         parts.extend([F.lit(prefix), value])
     parts.append(F.lit("}"))
     return F.concat(*parts)
+
+
+_FLAT_OBJECT = r'^\s*+\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}\s*+\z'
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether nothing but blanks follows the first JSON value of a text.
+
+    Spark's JSON parsers stop after that value and ignore the rest. One look at a flat
+    object settles it; other texts must fill exactly one place of an array.
+    """
+    finite = F.regexp_replace(text, r"-?\b(?:NaN|Infinity)\b", "0")
+    alone = F.json_array_length(F.concat(F.lit("["), finite, F.lit(",0]"))) == 2
+    return F.when(text.rlike(_FLAT_OBJECT), F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteflow.functions.json_text import json_number, json_object, json_string
+from quoteflow.functions.json_text import is_one_value, json_number, json_object, json_string
 from quoteflow.schemas import DATE, QUOTE_MESSAGE
 
 EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
@@ -37,7 +37,7 @@ def decode_payload(value: Column | str = "value") -> Column:
 def parse_json(text: Column | str, schema: T.StructType = QUOTE_MESSAGE) -> Column:
     """A struct of ``schema`` fields read from JSON text (permissive)."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, schema, {"mode": "PERMISSIVE"})
+    return F.from_json(F.when(is_one_value(c), c).otherwise(F.when(c.isNotNull(), "")), schema, {"mode": "PERMISSIVE"})
 
 
 _SYNTAX_ONLY = "_corrupt_record string"
@@ -53,14 +53,9 @@ def is_json_object(text: Column | str) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     probe = F.from_json(c, _SYNTAX_ONLY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    return F.coalesce(probe.isNotNull() & probe["_corrupt_record"].isNull(), F.lit(False))
+    return F.coalesce(is_one_value(c) & probe.isNotNull() & probe["_corrupt_record"].isNull(), F.lit(False))
 
 
-def flatten_struct(df: DataFrame, struct_col: str, keep: list[str] | None = None) -> DataFrame:
-    """Promote the fields of ``struct_col`` to top-level columns."""
-    keep = keep or []
-    return df.select(*[F.col(c) for c in keep], F.col(f"{struct_col}.*"))
-
 
 def parse_event_time(text: Column | str, patterns: tuple[str, ...] = (EVENT_TIME_PATTERN,)) -> Column:
     """UTC timestamp of ``text`` by the first matching pattern, else null."""
@@ -95,11 +90,3 @@ def quote_message_json(df: DataFrame, extra_numbers: list[str] | None = None) ->
             kind = "number"
         fields.append((name, F.col(name), kind))
     return quote_json(fields)
-
-
-def encode_json(df: DataFrame, keep_nulls: bool = False, column: str = "value") -> DataFrame:
-    """Every row packed into one JSON text column: structs nest, timestamps are
-    ISO-8601 with milliseconds in the session time zone, null fields are left
-    out unless ``keep_nulls``."""
-    options = {"ignoreNullFields": "false"} if keep_nulls else {}
-    return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), options).alias(column))

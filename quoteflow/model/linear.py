@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +50,18 @@ class LinearModel:
     @classmethod
     def fit(cls, df: DataFrame, feature: str = VOLUME, label: str = CLOSE) -> "LinearModel":
         """Ordinary least squares of ``label`` on ``feature`` over all rows of ``df``."""
-        assembler = VectorAssembler(inputCols=[feature], outputCol="_features", handleInvalid="error")
+        # Taken about its mean, so that a mean far above the spread costs no digits.
+        mean = df.agg(F.avg(F.col(feature).cast("double"))).first()[0] or 0.0
+        centred = SQLTransformer(statement=f"SELECT *, `{feature}` - {mean!r}D AS _centred FROM __THIS__")
+        assembler = VectorAssembler(inputCols=["_centred"], outputCol="_features", handleInvalid="error")
         regression = LinearRegression(
             featuresCol="_features", labelCol=label, predictionCol="prediction",
             solver="normal", regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
         )
-        fitted = Pipeline(stages=[assembler, regression]).fit(df.select(feature, label))
+        fitted = Pipeline(stages=[centred, assembler, regression]).fit(df.select(feature, label))
         lr = fitted.stages[-1]
-        return cls(float(lr.coefficients[0]), float(lr.intercept), feature, label, fitted)
+        slope = float(lr.coefficients[0])
+        return cls(slope, float(lr.intercept) - slope * mean, feature, label, fitted)
 
     def predict(self, feature: Column | None = None) -> Column:
         """The prediction as a column expression over ``feature`` (the model's feature column by default)."""

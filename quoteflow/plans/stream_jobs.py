@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quoteflow.operators.windows import WINDOW, parse_quotes, window_end_of
 from quoteflow.operators.joins import bounded
 from quoteflow.schemas import ASSET, CLOSE, MEAN_CLOSE
-from quoteflow.session import work_dir
+from quoteflow.session import checkpoint_root, work_dir
 from quoteflow.sources.tables import quote_ticks
 from quoteflow.sources.topics import Topic
 from quoteflow.streaming.window_report import DELAY, decode_window_means, run_once
@@ -124,10 +124,12 @@ def late_rows_dropped(spark: SparkSession, folder: str, delay: str = DELAY) -> D
 def watermark_by_run(spark: SparkSession, folder: str, delay: str = DELAY) -> DataFrame:
     """Per hourly run: records read, counted, dropped as late, windows emitted, watermark after."""
     classified, runs = _classified(quote_ticks(spark, folder), delay)
-    per_run = classified.groupBy("run_hour").agg(
+    checkpoint_root(spark)
+    by_window = classified.groupBy("run_hour", ASSET, "window_end").agg(
         F.count_if(F.col("counted")).alias("counted"), F.count_if(F.col("late")).alias("dropped_late")
-    )
-    windows = classified.where(F.col("counted")).groupBy(ASSET, "window_end").agg(F.count(F.lit(1)).alias("_n"))
+    ).checkpoint()
+    per_run = by_window.groupBy("run_hour").agg(F.sum("counted").alias("counted"), F.sum("dropped_late").alias("dropped_late"))
+    windows = by_window.where(F.col("counted") > 0).select(ASSET, "window_end").distinct()
     closing = _first_closing_run(windows.select("window_end").distinct(), runs)
     emitted = (
         windows.join(closing, "window_end").where(F.col("closing_run").isNotNull())

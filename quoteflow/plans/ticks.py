@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.messages import decode_payload as decode
-from quoteflow.operators.joins import BROADCAST_MAX_ROWS, bounded, small_or_none
+from quoteflow.operators.joins import bounded
 from quoteflow.operators.windows import (
     flatten_window,
     parse_quotes,
@@ -96,15 +96,13 @@ def daily_leader_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return best.select("day", F.col("b.offset").alias("offset"), F.col(f"b.{ASSET}").alias(ASSET), VOLUME)
 
 
-def resent_payloads(spark: SparkSession, folder: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def resent_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads sent more than once: text, copies, first and last offset.
 
     Records are grouped by a SHA-256 digest and the byte length of their
-    payload, so the shuffle carries a few dozen bytes per record instead of
+    payload, so the grouping carries a few dozen bytes per record instead of
     payloads that may hold kilobytes of notes. The text of each repeated
-    payload is then fetched from its first offset (offsets are unique) by a
-    join against the repeated groups, broadcast when a size check allows;
-    beyond that bound the payloads themselves are grouped.
+    payload is then fetched from its first offset (offsets are unique).
     """
     ticks = quote_ticks(spark, folder).where(F.col("value").isNotNull())
     digests = ticks.select("offset", F.sha2(F.col("value"), 256).alias("_digest"), F.length("value").alias("_size"))
@@ -113,22 +111,12 @@ def resent_payloads(spark: SparkSession, folder: str, max_broadcast_rows: int =
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
     ).where(F.col("copies") >= 2)
-    small = small_or_none(repeated, max_broadcast_rows)
-    if small is not None:
-        # The digest is checked again on the few joined rows, so a repeated
-        # offset could never attach another record's text to a group.
-        texts = ticks.join(small, ticks["offset"] == small["first_offset"]).where(
-            F.sha2(F.col("value"), 256) == F.col("_digest")
-        ).dropDuplicates(["_digest", "_size"])
-        return texts.select(decode("value").alias("json_string"), "copies", "first_offset", "last_offset")
-    groups = ticks.groupBy("value").agg(
-        F.count(F.lit(1)).cast("bigint").alias("copies"),
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-    )
-    return groups.where(F.col("copies") >= 2).select(
-        decode("value").alias("json_string"), "copies", "first_offset", "last_offset"
-    )
+    # The digest is checked again on the joined rows, so a repeated offset
+    # could never attach another record's text to a group.
+    texts = ticks.join(repeated, ticks["offset"] == repeated["first_offset"]).where(
+        F.sha2(F.col("value"), 256) == F.col("_digest")
+    ).dropDuplicates(["_digest", "_size"])
+    return texts.select(decode("value").alias("json_string"), "copies", "first_offset", "last_offset")
 
 
 # ---------------------------------------------------------------------------

@@ -9,10 +9,12 @@ session so that every later job of the same session agrees on it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -28,6 +30,7 @@ def build_session(app_name: str = "quoteflow", master: str | None = None, **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     settings.update(conf)
     for key, value in settings.items():
@@ -47,7 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set is a private folder created and recorded.
+    Only when neither is set, and Spark runs in this process alone, is a
+    private folder created and recorded; on a cluster that is an error.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
@@ -55,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"{CHECKPOINT_DIR_KEY} must name a folder that all executors of the cluster share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quoteflow-"))
         root = spark.sparkContext.getCheckpointDir()
     elif not spark.sparkContext.getCheckpointDir():
@@ -67,9 +73,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quoteflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """State partitions for a stateful stream's first start: the session's shuffle
-    partitions, capped at the cluster's task slots. Every micro-batch runs one task
-    per state partition, so more partitions than slots only add scheduling rounds."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session with the same settings but for those given; the caller's own stays as it is."""
+    if not settings:
+        return spark
+    own = spark.newSession()
+    for key, value in (dict(spark.conf.getAll) | settings).items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
+
+
+def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
+    """``availableNow`` drains the source and stops, an interval fires on that period, and
+    None starts each micro-batch as soon as the last one is done."""
+    if trigger is None:
+        return writer
+    return writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)

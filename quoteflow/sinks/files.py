@@ -21,10 +21,11 @@ ROUND_TRIP_NULL = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False, **options: str) -> DataFrame:
-    """CSV written by these sinks, read back with ``schema``: cells untrimmed, "" kept apart from null."""
+    """CSV written by these sinks, read back with ``schema``: cells untrimmed, "" kept apart from null,
+    line breaks inside quotes kept."""
     reader = (
         spark.read.schema(schema).options(**CSV_EXACT).option("header", str(header).lower())
-        .option("nullValue", ROUND_TRIP_NULL)
+        .option("nullValue", ROUND_TRIP_NULL).option("multiLine", "true")
     )
     return reader.options(**options).csv(path)
 

@@ -116,3 +116,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file-system scheme and authority filled in."""
     fs, p = _fs_and_path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def all_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all files below ``folder``, relative to it, hidden ones included."""
+    fs, path = _fs_and_path(spark, folder)
+    base = fs.getFileStatus(path).getPath().toString()
+    found, files = [], fs.listFiles(path, True)
+    while files.hasNext():
+        found.append(files.next().getPath().toString()[len(base):])
+    return found
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made."""
+    fs, path = _fs_and_path(spark, folder)
+    fs.delete(path, True)

@@ -39,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow.schemas import FILE_NAME, QUOTE
 from quoteflow.sinks.files import CSV_EXACT, read_csv
 from quoteflow.sources import fs
+from quoteflow.sources.landing import file_location
 
 TARGET = "target"
 
@@ -50,7 +51,7 @@ def overflow_name(batch_id: int) -> str:
 
 def with_lineage(df: DataFrame) -> DataFrame:
     """``df`` with ``file_name``, the full location of the file each row was read from."""
-    return df.withColumn(FILE_NAME, F.col("_metadata.file_path"))
+    return df.withColumn(FILE_NAME, file_location())
 
 
 def write_csv_part(df: DataFrame, path: str, parts: int = 1) -> None:
@@ -70,10 +71,11 @@ def part_prefix(batch_id: int) -> str:
 class RoutedCsvExport:
     """The per-batch function of the export (pass it to ``foreachBatch``)."""
 
-    def __init__(self, target: str, overflow_dir: str | None, route_log: str):
+    def __init__(self, target: str, overflow_dir: str | None, route_log: str, parts: int = 1):
         self.target = target.rstrip("/")
         self.overflow_dir = overflow_dir.rstrip("/") if overflow_dir else None
         self.route_log = route_log.rstrip("/")
+        self.parts = parts
 
     def route_path(self, batch_id: int) -> str:
         """Where the route of ``batch_id`` is recorded."""
@@ -105,13 +107,15 @@ class RoutedCsvExport:
         """
         spark = batch.sparkSession
         attempt = f"{self.route_log}/attempts/batch_{batch_id}-{uuid.uuid4().hex[:12]}"
-        write_csv_part(batch, attempt)
+        write_csv_part(batch, attempt, self.parts)
         destination = self.destination_path(route)
         prefix = part_prefix(batch_id)
         fs.remove_files_with_prefix(spark, destination, prefix)
         parts = sorted(p for p in fs.list_files(spark, attempt) if p.rsplit("/", 1)[-1].startswith("part-"))
         for k, part in enumerate(parts):
-            fs.rename(spark, part, f"{destination}/{prefix}{k:05d}.csv")
+            if not fs.rename(spark, part, f"{destination}/{prefix}{k:05d}.csv"):
+                raise OSError(f"could not move {part} to {destination}; the batch has to run again")
+        fs.remove_folder(spark, attempt)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow.functions.messages import is_json_object
 from quoteflow.operators.windows import parse_quotes
 from quoteflow.schemas import ASSET, CLOSE, MEAN_CLOSE
-from quoteflow.session import state_partitions
+from quoteflow.session import with_trigger
 from quoteflow.sources.topics import Topic
 
 
@@ -42,20 +42,14 @@ class AppendUpdates:
 
 
 def start_running_means(spark: SparkSession, source: Topic, out: str, checkpoint: str,
-                        trigger: str | None = "availableNow", starting: str = "earliest") -> StreamingQuery:
+                        trigger: str | None = "availableNow", starting: str = "earliest", **source_options: str) -> StreamingQuery:
     """Start the running mean in update mode; with ``availableNow`` it drains and stops."""
-    records = source.read_stream(spark, starting=starting, checkpoint=checkpoint)
+    records = source.read_stream(spark, starting=starting, checkpoint=checkpoint, **source_options)
     writer = (
         running_means(records).writeStream.outputMode("update")
         .foreachBatch(AppendUpdates(out)).option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return with_trigger(writer, trigger).start()
 
 
 def current_means(spark: SparkSession, out: str) -> DataFrame:

@@ -23,6 +23,7 @@ from quoteflow.model.linear import LinearModel
 from quoteflow.operators.requests import route_requests
 from quoteflow.operators.windows import parse_quotes
 from quoteflow.schemas import ASSET, CLOSE, DATE, OPEN, PREDICTED, VOLUME
+from quoteflow.session import with_trigger
 from quoteflow.sources.topics import Topic
 
 SCORED_TICK_COLUMNS = ["offset", DATE, ASSET, OPEN, CLOSE, VOLUME, PREDICTED]
@@ -39,12 +40,11 @@ def score_messages(records: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def start_tick_scoring(spark: SparkSession, source: Topic, out: str, checkpoint: str, model: LinearModel,
-                       trigger: str | None = "availableNow") -> StreamingQuery:
+                       trigger: str | None = "availableNow", **source_options: str) -> StreamingQuery:
     """Score the quote topic into Parquet at ``out`` (exactly once, resumable from ``checkpoint``)."""
-    scored = score_messages(source.read_stream(spark, starting="earliest", checkpoint=checkpoint), model)
+    scored = score_messages(source.read_stream(spark, starting="earliest", checkpoint=checkpoint, **source_options), model)
     writer = scored.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
-    return writer.start()
+    return with_trigger(writer, trigger).start()
 
 
 class RequestBatch:
@@ -86,8 +86,7 @@ def start_request_scoring(spark: SparkSession, requests_path: str, out: str, che
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     requests = reader.parquet(requests_path)
     writer = requests.writeStream.foreachBatch(RequestBatch(model, out, topic)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
-    return writer.start()
+    return with_trigger(writer, trigger).start()
 
 
 def read_accepted(spark: SparkSession, out: str) -> DataFrame:

@@ -45,10 +45,3 @@ def test_payloads_are_parsed_once(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     text = plan(ticks.resent_payloads(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<offset:bigint,value:binary>" in text and "BroadcastHashJoin" in text
-
-
-def test_resent_payloads_agree_beyond_the_broadcast_bound(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    small = sorted(ticks.resent_payloads(spark, folder).collect())
-    large = sorted(ticks.resent_payloads(spark, folder, max_broadcast_rows=0).collect())
-    assert small == large and len(small) > 0
