@@ -10,7 +10,7 @@ comparing only where a gram recurs.
    side, so count both half-extended grams. A bitmap of fixed size marks those that
    recur; with many more texts it lets more through, never fewer.
 2. Take each gram of which a side recurs with its context: all symbols of the windows
-   around it. A context that its own task has already met in an earlier text is
+   around it that can recur. A context that its own task has already met in an earlier text is
    settled there, so a passage that fills a third of all texts costs one row a task.
 3. Group the other contexts by gram and compare their windows exactly.
 
@@ -136,10 +136,10 @@ def is_set(marked: np.ndarray, slot: np.ndarray) -> np.ndarray:
 
 
 def _recurs(marked: np.ndarray, grams: Grams) -> np.ndarray:
-    """Whether a side of each gram is marked, by its first bits and by its last."""
+    """Whether the left and the right side of each gram are marked, by first and last bits."""
     high = grams.sides >> np.uint64(CODE_BITS - BITMAP_BITS)
     low = grams.sides & np.uint64((1 << BITMAP_BITS) - 1)
-    return (is_set(marked, high) & is_set(marked, low + np.uint64(1 << BITMAP_BITS)) & (grams.sides > 0)).any(axis=0)
+    return is_set(marked, high) & is_set(marked, low + np.uint64(1 << BITMAP_BITS)) & (grams.sides > 0)
 
 
 _OPEN = "gram long, place long, text_key int, at long, before int, context binary, start long, stop long"
@@ -159,11 +159,16 @@ def _context_rows(rule: Rule, marked) -> Callable:
         for batch, part in symbols.slices(batches, "text"):
             codes, bounds = rule.read(part)
             chosen = chosen_grams(codes, bounds, rule)
-            keep = _recurs(marked.value, chosen)
-            at, grams = chosen.at[keep], chosen.code[keep]
-            row = np.searchsorted(bounds, at, "right") - 1
-            low = np.maximum(at - rule.window + rule.gram, bounds[row])
-            high = np.minimum(at + rule.window, bounds[row + 1])
+            sides = _recurs(marked.value, chosen)
+            # A window that reaches far to a side holds all of that side's extension, so it
+            # can't recur unless that does.
+            far = rule.window - rule.gram
+            near = far - (far + 1) // 2
+            row = np.searchsorted(bounds, chosen.at, "right") - 1
+            low = np.maximum(chosen.at - np.where(sides[0], far, near), bounds[row])
+            high = np.minimum(chosen.at + rule.gram + np.where(sides[1], far, near), bounds[row + 1])
+            keep = sides.any(axis=0) & (high - low >= rule.window)
+            at, grams, row, low, high = chosen.at[keep], chosen.code[keep], row[keep], low[keep], high[keep]
             place, text_key = batch.column("place").to_numpy()[row], batch.column("text_key").to_numpy()[row]
             raw, width = codes.tobytes(), codes.itemsize
             contexts = [raw[a:b] for a, b in zip((low * width).tolist(), (high * width).tolist())]
