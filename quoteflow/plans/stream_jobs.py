@@ -60,10 +60,10 @@ def replay_window_means(spark: SparkSession, folder: str, out: str | None = None
 # Watermark audit of hourly runs
 
 
-def _hourly_records(records: DataFrame, delay: str) -> DataFrame:
+def _hourly_records(records: DataFrame) -> DataFrame:
     parsed = parse_quotes(records, keep=["offset", "timestamp"])
     return parsed.select(
-        "offset", ASSET, CLOSE, "event_time",
+        "offset", ASSET, CLOSE, "event_time", F.lit(1).alias("records"),
         F.date_trunc("hour", F.col("timestamp")).alias("run_hour"),
         window_end_of("event_time").alias("window_end"),
     )
@@ -72,7 +72,7 @@ def _hourly_records(records: DataFrame, delay: str) -> DataFrame:
 def _runs(hourly: DataFrame, delay: str) -> DataFrame:
     """One row per run: its records, latest event time, and the watermark before and after it."""
     per_run = hourly.groupBy("run_hour").agg(
-        F.count(F.lit(1)).alias("records"), F.max("event_time").alias("max_event")
+        F.sum("records").alias("records"), F.max("event_time").alias("max_event")
     )
     upto = Window.orderBy("run_hour").rowsBetween(Window.unboundedPreceding, 0)
     before = Window.orderBy("run_hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,8 +84,8 @@ def _runs(hourly: DataFrame, delay: str) -> DataFrame:
     )
 
 
-def _classified(spark_records: DataFrame, delay: str) -> tuple[DataFrame, DataFrame]:
-    hourly = _hourly_records(spark_records, delay)
+def _classified(hourly: DataFrame, delay: str) -> tuple[DataFrame, DataFrame]:
+    """Hourly records, or counts of them by run and window, with ``late`` and ``counted``; and the runs."""
     runs = _runs(hourly, delay)
     joined = hourly.join(bounded(runs.select("run_hour", "watermark_before")), "run_hour")
     late = F.col("event_time").isNotNull() & F.col("watermark_before").isNotNull() & (
@@ -115,21 +115,28 @@ def _first_closing_run(window_ends: DataFrame, runs: DataFrame) -> DataFrame:
 
 def late_rows_dropped(spark: SparkSession, folder: str, delay: str = DELAY) -> DataFrame:
     """Records the hourly-fed stream drops as late, with their window end and the watermark."""
-    classified, _ = _classified(quote_ticks(spark, folder), delay)
+    classified, _ = _classified(_hourly_records(quote_ticks(spark, folder)), delay)
     return classified.where(F.col("late")).select(
         "offset", ASSET, "event_time", "window_end", F.col("watermark_before").alias("watermark")
     )
 
 
 def watermark_by_run(spark: SparkSession, folder: str, delay: str = DELAY) -> DataFrame:
-    """Per hourly run: records read, counted, dropped as late, windows emitted, watermark after."""
-    classified, runs = _classified(quote_ticks(spark, folder), delay)
+    """Per hourly run: records read, counted, dropped as late, windows emitted, watermark after.
+
+    The messages are parsed once, into kept counts by run, asset and window;
+    the records of such a count are late together or not at all.
+    """
     checkpoint_root(spark)
-    by_window = classified.groupBy("run_hour", ASSET, "window_end").agg(
-        F.count_if(F.col("counted")).alias("counted"), F.count_if(F.col("late")).alias("dropped_late")
+    by_window = _hourly_records(quote_ticks(spark, folder)).groupBy("run_hour", ASSET, "window_end").agg(
+        F.sum("records").alias("records"), F.max("event_time").alias("event_time")
     ).checkpoint()
-    per_run = by_window.groupBy("run_hour").agg(F.sum("counted").alias("counted"), F.sum("dropped_late").alias("dropped_late"))
-    windows = by_window.where(F.col("counted") > 0).select(ASSET, "window_end").distinct()
+    classified, runs = _classified(by_window, delay)
+    per_run = classified.groupBy("run_hour").agg(
+        F.sum(F.when(F.col("counted"), F.col("records"))).alias("counted"),
+        F.sum(F.when(F.col("late"), F.col("records"))).alias("dropped_late"),
+    )
+    windows = classified.where("counted").select(ASSET, "window_end").distinct()
     closing = _first_closing_run(windows.select("window_end").distinct(), runs)
     emitted = (
         windows.join(closing, "window_end").where(F.col("closing_run").isNotNull())
@@ -159,7 +166,7 @@ def restarted_window_means(spark: SparkSession, folder: str, delay: str = DELAY)
 
 def restarted_means_of(records: DataFrame, delay: str = DELAY) -> DataFrame:
     """``restarted_window_means`` over any frame of topic records (offset, timestamp, value)."""
-    classified, runs = _classified(records, delay)
+    classified, runs = _classified(_hourly_records(records), delay)
     final = runs.agg(F.max("watermark_after").alias("w")).first()["w"]
     counted = classified.where(F.col("counted") & (F.col("window_end") <= F.lit(final)))
     means = counted.groupBy(

@@ -129,28 +129,31 @@ def _inside(child: str, parent: str) -> bool:
     return c.startswith(p)
 
 
-def export_stream(spark: SparkSession, watched: str, schema: T.StructType = QUOTE, fmt: str = "parquet") -> DataFrame:
+def export_stream(spark: SparkSession, watched: str, schema: T.StructType = QUOTE, fmt: str = "parquet",
+                  **source_options: str) -> DataFrame:
     """The rows of files arriving in ``watched``, each tagged with its file's location."""
-    return with_lineage(spark.readStream.schema(schema).format(fmt).load(watched))
+    return with_lineage(spark.readStream.schema(schema).format(fmt).options(**source_options).load(watched))
 
 
 def start_file_export(spark: SparkSession, watched: str, target: str, overflow_dir: str | None,
                       checkpoint: str, schema: T.StructType = QUOTE, fmt: str = "parquet",
                       every: str | None = None, route_log: str | None = None,
-                      batch_function=None) -> StreamingQuery:
+                      batch_function=None, parts: int = 1, **source_options: str) -> StreamingQuery:
     """Start the export; without ``every`` it drains the new files and stops.
 
-    A watched folder that does not exist yet is created, so the export can be
-    scheduled before the first file lands.
+    Each batch is written in ``parts`` part files. Options of the file source,
+    such as ``maxFilesPerTrigger``, bound a batch. A watched folder that does
+    not exist yet is created, so the export can be scheduled before the first
+    file lands.
     """
     fs.ensure_folder(spark, watched)
     watched_q = fs.qualified(spark, watched)
     for name, path in (("target", target), ("overflow_dir", overflow_dir), ("checkpoint", checkpoint)):
         if path and _inside(fs.qualified(spark, path), watched_q):
             raise ValueError(f"{name} must not lie inside the watched folder: {path}")
-    export = batch_function or RoutedCsvExport(target, overflow_dir, route_log or f"{checkpoint.rstrip('/')}-routes")
+    export = batch_function or RoutedCsvExport(target, overflow_dir, route_log or f"{checkpoint.rstrip('/')}-routes", parts)
     writer = (
-        export_stream(spark, watched, schema, fmt).writeStream
+        export_stream(spark, watched, schema, fmt, **source_options).writeStream
         .foreachBatch(export).option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

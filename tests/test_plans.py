@@ -2,7 +2,7 @@
 
 import pytest
 
-from quoteflow.plans import daily, requests_jobs, ticks
+from quoteflow.plans import daily, requests_jobs, stream_jobs, ticks
 
 
 def plan(df) -> str:
@@ -42,6 +42,11 @@ def test_payloads_are_parsed_once(spark, data_dir):
     assert text.count("from_json") == 1
 
 
+def test_watermark_report_parses_no_message_again(spark, data_dir):
+    text = plan(stream_jobs.watermark_by_run(spark, f"{data_dir}/sf0.001"))
+    assert "from_json" not in text and "FileScan" not in text
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     text = plan(ticks.resent_payloads(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<offset:bigint,value:binary>" in text and "BroadcastHashJoin" in text

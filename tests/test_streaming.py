@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteflow.schemas import QUOTE
 from quoteflow.sources.topics import Topic
 from quoteflow.streaming import export as ex
+from quoteflow.streaming import running_mean
 from quoteflow.streaming.running_mean import current_means, start_running_means
 from quoteflow.streaming.window_report import decode_window_means, run_once
 
@@ -83,6 +84,20 @@ def test_running_means_replace_touched_assets(spark, scratch):
     assert got == {"A": (2, 15.0), "B": (1, 4.0)}
 
 
+def test_running_means_are_read_from_the_last_whole_report(spark, scratch, monkeypatch):
+    monkeypatch.setattr(running_mean, "WHOLE_EVERY", 2)
+    source = Topic("in", format="parquet", path=f"{scratch}/in")
+    checkpoint, out = f"{scratch}/ck", f"{scratch}/means"
+    for asset, close in (("A", 10), ("B", 4), ("A", 20), ("C", 1)):
+        publish(spark, source, [("10:01", asset, close)])
+        start_running_means(spark, source, out, checkpoint).awaitTermination()
+    assert {r.Cryptomonnaie for r in spark.read.parquet(f"{out}/batch=2").collect()} == {"A", "B"}
+    means = current_means(spark, out)
+    assert all("batch=2/" in f or "batch=3/" in f for f in means.inputFiles())
+    got = {r.Cryptomonnaie: (r.messages, r.PrixCloture_Moyen) for r in means.collect()}
+    assert got == {"A": (2, 15.0), "B": (1, 4.0), "C": (1, 1.0)}
+
+
 def land(spark, folder, name, rows):
     """Write ``rows`` as one Parquet file named ``name`` directly in ``folder``."""
     from quoteflow.sources import fs
@@ -116,6 +131,16 @@ def test_export_routes(spark, scratch):
     assert ex.read_export(spark, target, overflow).count() == 4
 
 
+def test_export_bounds_its_batches_and_writes_several_parts(spark, scratch):
+    watched, target, overflow, ck = (f"{scratch}/{n}" for n in ("watched", "target", "overflow", "ck"))
+    for name in ("f1", "f2"):
+        land(spark, watched, name, [quote(i) for i in range(4)])
+    ex.start_file_export(spark, watched, target, overflow, ck, parts=2, maxFilesPerTrigger="1").awaitTermination()
+    rows = ex.read_export(spark, target, overflow)
+    assert {r.destination: r["count"] for r in rows.groupBy("destination").count().collect()} == {"target": 4, "batch_1.csv": 4}
+    assert spark.read.text(target).selectExpr("_metadata.file_name").distinct().count() == 2
+
+
 def test_export_replay_replaces_partial_output(spark, scratch):
     watched, target, overflow, ck = (f"{scratch}/{n}" for n in ("watched", "target", "overflow", "ck"))
     routes = f"{scratch}/routes"
