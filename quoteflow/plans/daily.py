@@ -8,13 +8,13 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.messages import quote_message_json
 from quoteflow.model.linear import LinearModel
 from quoteflow.operators import cleaning, ranking, reports
-from quoteflow.schemas import ASSET, DATE, QUOTE, QUOTE_COLUMNS, VOLUME
+from quoteflow.schemas import ASSET, CLOSE, DATE, QUOTE, QUOTE_COLUMNS, VOLUME
 from quoteflow.session import work_dir
 from quoteflow.sinks.files import csv_sink, parquet_sink, read_csv, single_file_export
 from quoteflow.sources.tables import daily_quotes
@@ -142,6 +142,23 @@ def score_quotes(spark: SparkSession, folder: str, model: LinearModel | None = N
     return model.score(quotes.where(finite))
 
 
+def price_volatility(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Per asset and day: mean close, return since the asset's last day, and over the last
+    ``days`` calendar days the mean close and the sample deviation of the returns.
+
+    Clean rows are first averaged to one row per asset and day, so a window holds an
+    asset's days, never its rows. The return is null on the first day and after a close of 0.
+    """
+    closes = clean_quotes(spark, folder).groupBy(ASSET, DATE).agg(F.avg(CLOSE).alias(CLOSE))
+    by_day = Window.partitionBy(ASSET).orderBy(F.unix_date(DATE))
+    period = by_day.rangeBetween(1 - days, Window.currentRow)
+    returns = closes.withColumn("daily_return", F.try_divide(CLOSE, F.lag(CLOSE).over(by_day)) - 1)
+    return returns.select(
+        ASSET, DATE, CLOSE, "daily_return",
+        F.avg(CLOSE).over(period).alias(f"mean_{days}"),
+        F.stddev_samp("daily_return").over(period).alias(f"volatility_{days}"),
+    )
+
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over a view named daily_quotes) stating what
@@ -215,3 +232,15 @@ SELECT Date, Cryptomonnaie, PrixOuverture, PrixCloture, Volume, 50 + 0.05 * Volu
 FROM daily_quotes
 WHERE Volume IS NOT NULL AND NOT isnan(Volume) AND NOT isinf(Volume)
 """
+
+PRICE_VOLATILITY_SQL = f"""
+WITH closes AS (
+  SELECT Cryptomonnaie, Date, avg(PrixCloture) AS PrixCloture FROM ({CLEAN_QUOTES_SQL}) c GROUP BY Cryptomonnaie, Date
+), returns AS (
+  SELECT *, PrixCloture / nullif(lag(PrixCloture) OVER (PARTITION BY Cryptomonnaie ORDER BY Date), 0) - 1 AS daily_return
+  FROM closes
+)
+SELECT *, avg(PrixCloture) OVER month AS mean_30, stddev_samp(daily_return) OVER month AS volatility_30
+FROM returns
+WINDOW month AS (PARTITION BY Cryptomonnaie ORDER BY Date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+"""

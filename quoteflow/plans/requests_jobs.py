@@ -15,6 +15,7 @@ from quoteflow.functions import coerce
 from quoteflow.functions.messages import quote_json
 from quoteflow.model.linear import LinearModel
 from quoteflow.operators.requests import form_errors, normalize_requests as normalize, route_requests
+from quoteflow.plans.model_jobs import evaluation, train_and_split
 from quoteflow.schemas import ASSET, CLOSE, DATE, OPEN, PREDICTED, VOLUME
 from quoteflow.session import work_dir
 from quoteflow.sources.tables import scoring_requests
@@ -88,6 +89,17 @@ def score_publish(spark: SparkSession, folder: str, out: str | None = None, topi
     return accepted.select(*SCORED_COLUMNS)
 
 
+def retrain_and_score(spark: SparkSession, folder: str, out: str | None = None, topic: Topic | None = None) -> DataFrame:
+    """Train on the daily quotes, save the model, and run ``score_publish`` with the saved one.
+
+    The model's error on the held-out quotes is written to ``metrics`` under ``out``.
+    """
+    out = out or work_dir(spark, "retrain_and_score")
+    model, split, model_path = train_and_split(spark, folder, f"{out}/training")
+    evaluation(model, split).write.mode("errorifexists").parquet(f"{out}/metrics")
+    return score_publish(spark, folder, f"{out}/scoring", topic, model_path)
+
+
 def rejects_of(spark: SparkSession, out: str) -> DataFrame:
     """The rejects table written by ``score_publish`` under ``out``."""
     return spark.read.parquet(f"{out}/routed").where(F.col("outcome") == "rejected").select(

@@ -24,7 +24,7 @@ from quoteflow.schemas import ASSET, CLOSE, MEAN_CLOSE
 from quoteflow.session import checkpoint_root, work_dir
 from quoteflow.sources.tables import quote_ticks
 from quoteflow.sources.topics import Topic
-from quoteflow.streaming.window_report import DELAY, decode_window_means, run_once
+from quoteflow.streaming.window_report import DELAY, decode_window_means, encode_window_means, run_once
 
 QUOTE_TOPIC = "send-crypto"
 RESULT_TOPIC = "data-crypto"
@@ -176,6 +176,30 @@ def restarted_means_of(records: DataFrame, delay: str = DELAY) -> DataFrame:
                         F.col("window.end").alias("window_end"), MEAN_CLOSE)
 
 
+def repair_late_windows(spark: SparkSession, folder: str, delay: str = DELAY, out: str | None = None) -> DataFrame:
+    """Windows that lost late records in the hourly-fed stream, with the published mean and
+    the mean over all their records; the latter is published to the result topic.
+
+    A window that lost a record had closed by then, so the stream published it if any of
+    its records had come in time. Everything follows from one aggregation by window.
+    """
+    out = out or work_dir(spark, "repaired_windows")
+    classified, _ = _classified(_hourly_records(quote_ticks(spark, folder)), delay)
+    windows = classified.where(F.col("event_time").isNotNull()).groupBy(ASSET, F.window("event_time", WINDOW).alias("window")).agg(
+        F.count_if("late").alias("late_records"),
+        F.bool_or("counted").alias("published"),
+        F.avg(F.when(F.col("counted"), F.col(CLOSE))).alias("published_mean"),
+        F.avg(CLOSE).alias(MEAN_CLOSE),
+    ).where("late_records > 0")
+    windows.write.mode("errorifexists").parquet(f"{out}/windows")
+    repaired = spark.read.parquet(f"{out}/windows")
+    Topic(RESULT_TOPIC, format="parquet", path=f"{out}/{RESULT_TOPIC}").publish(encode_window_means(repaired))
+    return repaired.select(
+        ASSET, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "late_records", "published", "published_mean", MEAN_CLOSE,
+    )
+
+
 # ---------------------------------------------------------------------------
 # Other streams over the quote topic and the request feed
 
@@ -245,3 +269,17 @@ def stream_report_live(spark: SparkSession, folder: str, out: str | None = None)
     finally:
         query.stop()
     return decode_window_means(sink.read(spark))
+
+
+def archive_quote_topic(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every record of the quote topic as kept by the archive stream, which runs on its
+    default trigger until everything available is stored."""
+    from quoteflow.streaming.archive import read_archive, start_archive
+
+    out = out or work_dir(spark, "topic_archive")
+    query = start_archive(spark, ticks_topic(folder), f"{out}/records", f"{out}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return read_archive(spark, f"{out}/records")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.messages import decode_payload as decode
+from quoteflow.operators.cleaning import drop_incomplete
 from quoteflow.operators.joins import bounded
 from quoteflow.operators.windows import (
     flatten_window,
@@ -96,6 +97,27 @@ def daily_leader_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return best.select("day", F.col("b.offset").alias("offset"), F.col(f"b.{ASSET}").alias(ASSET), VOLUME)
 
 
+def topic_to_daily_quotes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The quote topic as daily quote rows, written as a dataset that the batch reports read.
+
+    Per UTC day of event time and asset: first open, last close, summed volume, lowest and
+    highest close. Messages that lack a value are left out. A message sent again counts
+    once, at its lowest offset; both steps combine rows before they are shuffled.
+    """
+    fields = ["event_time", ASSET, OPEN, CLOSE, VOLUME]
+    parsed = parsed_ticks(spark, folder).select("offset", *fields)
+    sent = drop_incomplete(parsed, fields).groupBy(*fields).agg(F.min("offset").alias("offset"))
+    at = F.struct("event_time", "offset")
+    number = lambda name: F.col(name).cast("double")
+    days = sent.groupBy(F.to_date("event_time").alias(DATE), ASSET).agg(
+        F.min_by(number(OPEN), at).alias(OPEN), F.max_by(number(CLOSE), at).alias(CLOSE), F.sum(number(VOLUME)).alias(VOLUME),
+        F.min(number(CLOSE)).alias("PrixMin"), F.max(number(CLOSE)).alias("PrixMax"),
+    )
+    out = out or work_dir(spark, "daily_quotes")
+    days.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def resent_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads sent more than once: text, copies, first and last offset.
 

@@ -21,6 +21,7 @@ CASES = [
     (daily.batch_report, daily.MEAN_CLOSE_SQL),
     (daily.one_file_quote_export, daily.CLEAN_QUOTES_SQL),
     (daily.score_quotes, daily.SCORE_QUOTES_SQL),
+    (daily.price_volatility, daily.PRICE_VOLATILITY_SQL),
     (model_jobs.fit_linear, model_jobs.FIT_LINEAR_SQL),
     (ticks.decode_payload, ticks.DECODED_PAYLOADS_SQL),
     (ticks.resent_payloads, ticks.RESENT_PAYLOADS_SQL),
