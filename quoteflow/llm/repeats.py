@@ -9,8 +9,8 @@ comparing only where a gram recurs.
 1. A window holds at least half of the symbols that it has beside its gram on one
    side, so count both half-extended grams. A bitmap of fixed size marks those that
    recur; with many more texts it lets more through, never fewer.
-2. Take each gram of which a side recurs with its context: all symbols of the windows
-   around it that can recur. A context that its own task has already met in an earlier text is
+2. Take each gram of which a side recurs with its context: all symbols of those windows
+   around it that can recur and have no gram of a smaller hash. A context that its own task has already met in an earlier text is
    settled there, so a passage that fills a third of all texts costs one row a task.
 3. Group the other contexts by gram and compare their windows exactly.
 
@@ -32,9 +32,12 @@ from pyspark.sql import functions as F
 from quoteflow.llm import symbols
 from quoteflow.llm.storage import checkpointed
 
-BITMAP_BITS = 26
+BITMAP_BITS = 28
 CODE_BITS = 40
+PART_BITS = 12
+REST_BITS = CODE_BITS - PART_BITS
 TOUCHED_BITS = 20
+NEIGHBOURS = 4
 SEEN_CONTEXTS = 1 << 17
 _LAST = (1 << 63) - 1
 _LEFT = np.uint64(0xA5A5A5A5A5A5A5A5)
@@ -69,19 +72,22 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Grams(NamedTuple):
-    """Chosen grams: place and hash of each, and the hashes of its extensions to either
-    side by half of a window's other symbols (0 where the text ends before)."""
+    """Chosen grams: place and hash of each, where the windows begin and end in which it has
+    the smallest hash, and the hashes of its extensions to either side by half of a window's
+    other symbols (0 where those windows end before)."""
 
     at: np.ndarray
     code: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
     sides: np.ndarray
 
 
 def chosen_grams(codes: np.ndarray, bounds: np.ndarray, rule: Rule) -> Grams:
     """The grams to compare from: at least one in every window."""
-    none = Grams(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((2, 0), np.uint64))
     if len(codes) < rule.window:
-        return none
+        none = np.zeros(0, np.int64)
+        return Grams(none, np.zeros(0, np.uint64), none, none, np.zeros((2, 0), np.uint64))
     spread = symbols.byte_codes(codes) if codes.dtype == np.uint8 else symbols.mixed(codes.astype(np.uint64))
     sums = symbols.prefix_sums(spread)
     grams = symbols.gram_codes(sums, rule.gram)
@@ -97,28 +103,80 @@ def chosen_grams(codes: np.ndarray, bounds: np.ndarray, rule: Rule) -> Grams:
     row = np.searchsorted(bounds, at, "right") - 1
     inside = (at + rule.gram <= bounds[row + 1]) & (np.minimum(at + rule.window, bounds[row + 1]) - np.maximum(at - width + 1, bounds[row]) >= rule.window)
     at, row = at[inside], row[inside]
-    more = (rule.window - rule.gram + 1) // 2
-    before, after = np.maximum(at - more, bounds[row]), np.minimum(at + rule.gram + more, bounds[row + 1])
-    left = np.where(at - before == more, symbols.run_codes(sums, before, at + rule.gram) ^ _LEFT, 0)
-    right = np.where(after - at == more + rule.gram, symbols.run_codes(sums, at, after), 0)
-    return Grams(at, grams[at], np.stack([left, right]) >> np.uint64(64 - CODE_BITS))
+    low, high = np.maximum(at - width + 1, bounds[row]), np.minimum(at + rule.window, bounds[row + 1])
+    for step in range(1, min(NEIGHBOURS, len(at) - 1) + 1):
+        before, after = rank[at[:-step]], rank[at[step:]]
+        low[step:] = np.where(before < after, np.maximum(low[step:], at[:-step] + 1), low[step:])
+        high[:-step] = np.where(after < before, np.minimum(high[:-step], at[step:] + rule.gram - 1), high[:-step])
+    more = width // 2
+    first, last = np.maximum(at - more, low), np.minimum(at + rule.gram + more, high)
+    left = np.where(at - first == more, symbols.run_codes(sums, first, at + rule.gram) ^ _LEFT, 0)
+    right = np.where(last - at == more + rule.gram, symbols.run_codes(sums, at, last), 0)
+    return Grams(at, grams[at], low, high, np.stack([left, right]) >> np.uint64(64 - CODE_BITS))
 
 
 def _gram_rows(rule: Rule) -> Callable:
+    """The hashes of a run of texts, dealt into parts by their first bits and packed: four
+    bytes hold the other bits. A hash that recurs in the run is there twice, never more."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in symbols.slices(batches, "text"):
-            sides = chosen_grams(*rule.read(part), rule).sides.ravel()
-            yield pa.RecordBatch.from_arrays([pa.array(sides[sides > 0].view(np.int64))], ["gram"])
+            sides = np.sort(chosen_grams(*rule.read(part), rule).sides, axis=None)
+            new = np.ones(len(sides), bool)
+            new[2:] = sides[2:] != sides[:-2]
+            sides = sides[new & (sides > 0)]
+            cuts = np.searchsorted(sides, np.arange((1 << PART_BITS) + 1, dtype=np.uint64) << np.uint64(REST_BITS))
+            filled = np.flatnonzero(np.diff(cuts))
+            packed = (sides & np.uint64((1 << REST_BITS) - 1)).astype("<u4").tobytes()
+            codes = [packed[4 * a : 4 * b] for a, b in zip(cuts[filled].tolist(), cuts[filled + 1].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(codes, pa.binary())], ["part", "codes"])
 
     return rows
 
 
+def _recurring_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each part, a bit for every beginning of hashes in it: whether one of them occurs
+    twice. The rows come sorted by part. One bit for each hash that a part can hold tells
+    which came before, however many rows the part has."""
+    seen = np.zeros(1 << (REST_BITS - 6), np.uint64)
+    marked = np.zeros(1 << (BITMAP_BITS - PART_BITS), bool)
+    current, touched = -1, np.zeros(0, np.uint32)
+
+    def finished() -> pa.RecordBatch:
+        bits = np.packbits(marked, bitorder="little").tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([int(current)]), pa.array([bits])], ["part", "bits"])
+
+    for batch in batches:
+        parts = batch.column(0).to_numpy()
+        starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
+        for start, stop in zip(starts, [*starts[1:], len(parts)]):
+            packed = b"".join(batch.column(1).slice(start, stop - start).to_pylist())
+            codes, counts = np.unique(np.frombuffer(packed, "<u4"), return_counts=True)
+            cells = codes >> np.uint32(6)
+            if parts[start] == current:
+                touched = slice(None)
+            else:
+                if current >= 0:
+                    yield finished()
+                seen[touched], marked[:] = 0, False
+                current, touched = parts[start], cells
+            again = codes[(counts > 1) | is_set(seen, codes.astype(np.uint64))]
+            marked[again >> np.uint32(CODE_BITS - BITMAP_BITS)] = True
+            first = np.flatnonzero(np.diff(cells.astype(np.int64), prepend=-1))
+            bits = np.uint64(1) << (codes & np.uint32(63)).astype(np.uint64)
+            seen[cells[first]] |= np.bitwise_or.reduceat(bits, first)
+    if current >= 0:
+        yield finished()
+
+
 def recurring(texts: DataFrame, rule: Rule) -> np.ndarray:
-    """A bitmap over gram hashes in which every gram that occurs twice is marked."""
-    grams = texts.select("text").mapInArrow(_gram_rows(rule), "gram long").groupBy("gram").count().where("count > 1")
-    high = F.shiftright("gram", CODE_BITS - BITMAP_BITS)
-    low = F.col("gram").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
-    return bitmap(grams.select(F.explode(F.array(high, low + (1 << BITMAP_BITS)))), BITMAP_BITS + 1)
+    """A bitmap over beginnings of gram hashes in which every gram that occurs twice is marked."""
+    packed = texts.select("text").mapInArrow(_gram_rows(rule), "part long, codes binary")
+    parts = packed.repartition("part").sortWithinPartitions("part").mapInArrow(_recurring_bits, "part long, bits binary").toArrow()
+    marked = np.zeros((1 << PART_BITS, 1 << (BITMAP_BITS - PART_BITS - 6)), np.uint64)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+        marked[part] = np.frombuffer(bits, np.uint64)
+    return marked.ravel()
 
 
 def bitmap(slots: DataFrame, bits: int) -> np.ndarray:
@@ -136,10 +194,8 @@ def is_set(marked: np.ndarray, slot: np.ndarray) -> np.ndarray:
 
 
 def _recurs(marked: np.ndarray, grams: Grams) -> np.ndarray:
-    """Whether the left and the right side of each gram are marked, by first and last bits."""
-    high = grams.sides >> np.uint64(CODE_BITS - BITMAP_BITS)
-    low = grams.sides & np.uint64((1 << BITMAP_BITS) - 1)
-    return is_set(marked, high) & is_set(marked, low + np.uint64(1 << BITMAP_BITS)) & (grams.sides > 0)
+    """Whether the left and the right side of each gram are marked."""
+    return is_set(marked, grams.sides >> np.uint64(CODE_BITS - BITMAP_BITS)) & (grams.sides > 0)
 
 
 _OPEN = "gram long, place long, text_key int, at long, before int, context binary, start long, stop long"
@@ -165,8 +221,8 @@ def _context_rows(rule: Rule, marked) -> Callable:
             far = rule.window - rule.gram
             near = far - (far + 1) // 2
             row = np.searchsorted(bounds, chosen.at, "right") - 1
-            low = np.maximum(chosen.at - np.where(sides[0], far, near), bounds[row])
-            high = np.minimum(chosen.at + rule.gram + np.where(sides[1], far, near), bounds[row + 1])
+            low = np.maximum(chosen.at - np.where(sides[0], far, near), chosen.low)
+            high = np.minimum(chosen.at + rule.gram + np.where(sides[1], far, near), chosen.high)
             keep = sides.any(axis=0) & (high - low >= rule.window)
             at, grams, row, low, high = chosen.at[keep], chosen.code[keep], row[keep], low[keep], high[keep]
             place, text_key = batch.column("place").to_numpy()[row], batch.column("text_key").to_numpy()[row]
