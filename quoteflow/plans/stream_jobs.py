@@ -282,4 +282,4 @@ def archive_quote_topic(spark: SparkSession, folder: str, out: str | None = None
         query.processAllAvailable()
     finally:
         query.stop()
-    return read_archive(spark, f"{out}/records")
+    return read_archive(spark, f"{out}/records").select("offset", "partition", "topic", "timestamp", "key", "value", "day")
