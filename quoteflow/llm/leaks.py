@@ -2,8 +2,9 @@
 
 Words become templates: numbers, names and units turn into typed placeholders. Documents
 and items are joined on the hashes of template windows. Within one alignment of a document
-and an item, each value of the item must stand for one value of the document and the other
-way round, or its windows don't count.
+and an item, each value of the item should stand for one value of the document and the other
+way round. Windows that hold a value for which this fails don't count; the others do. Where
+an item's value is kept in one place and changed in another, only the changed place fails.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm import symbols
@@ -85,6 +86,14 @@ def _keyed(table: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame
     return table.select(F.col(id_col).cast("long").alias(name), text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
+def _is_mixed(slot: Column) -> Column:
+    """Whether a value of the document stands for several of the item, or a changed value of
+    the item became several in the document."""
+    item, own = slot["item_values"], slot["values"]
+    merged = F.exists("slots", lambda x: (x["values"] == own) & (x["item_values"] != item))
+    return merged | (item != own) & F.exists("slots", lambda x: (x["item_values"] == item) & (x["values"] != own))
+
+
 def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """A row for each document and benchmark item found in it: doc_id, text_key, item_id,
     n_windows (template windows found), n_item_windows and exact (no value was changed).
@@ -101,10 +110,11 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item
     pairs = found.join(items, "code").withColumn("shift", F.col("at") - F.col("item_at"))
     slots = F.filter(F.arrays_zip("item_values", "values"), lambda x: x["item_values"] != 0)
     owner = ["doc_id", "text_key", "item_id", "item_key"]
-    aligned = pairs.groupBy(*owner, "shift").agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-    one_to_one = (F.size("slots") == F.size(F.array_distinct("slots.item_values"))) & (F.size("slots") == F.size(F.array_distinct("slots.values")))
+    aligned = pairs.groupBy(*owner, "shift").agg(F.collect_set(F.struct("item_at", slots.alias("slots"))).alias("windows"))
+    aligned = aligned.withColumn("slots", F.array_distinct(F.flatten("windows.slots"))).withColumn("mixed", F.filter("slots", _is_mixed))
+    aligned = aligned.withColumn("places", F.filter("windows", lambda x: ~F.arrays_overlap(x["slots"], "mixed"))["item_at"])
     exact = F.forall("slots", lambda x: x["item_values"] == x["values"])
-    whole = aligned.where(one_to_one).groupBy(*owner).agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_windows"), F.bool_and(exact).alias("exact"))
+    whole = aligned.where(F.size("places") > 0).groupBy(*owner).agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_windows"), F.bool_and(exact).alias("exact"))
     sized = whole.join(sizes.withColumnsRenamed({"item_id": "sized_id", "item_key": "sized_key"}), F.col("item_id").eqNullSafe(F.col("sized_id")) & (F.col("item_key") == F.col("sized_key")))
     enough = F.least(F.lit(float(ENOUGH_WINDOWS)), ENOUGH_SHARE * F.col("n_item_windows"))
     return sized.where(F.col("n_windows") >= enough).select("doc_id", "text_key", "item_id", "n_windows", "n_item_windows", "exact")

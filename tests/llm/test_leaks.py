@@ -23,6 +23,15 @@ def test_exact_and_changed_items(spark, docs, folder_of):
     assert found[7, 1].n_windows == found[7, 1].n_item_windows == len(OTHER.split()) - 7
 
 
+def test_one_changed_mention_of_a_repeated_number(spark, docs):
+    """A made-up question that names a number twice, copied with one of the two changed."""
+    item = f"{OTHER} Each boat carries 5 crates of apples to the old market by noon. {ITEM.replace('5', '8')} Later on 5 more boats leave the harbour with empty holds."
+    copied = item.replace("Later on 5", "Later on 6")
+    found = leaks.leaked_items(docs([copied, item]), items_of(spark, [item])).collect()
+    assert {r.doc_id: r.exact for r in found} == {0: False, 1: True}
+    assert {r.doc_id: r.n_item_windows - r.n_windows for r in found} == {0: 8, 1: 0}
+
+
 def test_clean_rows_stay(spark, docs):
     table = docs([ITEM, OTHER, None, "other", "other"], ids=[1, None, 3, 4, 4])
     kept = leaks.without_leaks(table, items_of(spark, [ITEM, OTHER]))
