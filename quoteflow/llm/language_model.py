@@ -4,8 +4,9 @@ A small network predicts each word from the two words on either side. A document
 the sum of the log-probabilities of its words, each given the others around it.
 
 The vocabulary comes from the counts of all words of all documents: the most frequent words
-and, for the rest, classes by hash. Every document gives training examples. Each task trains
-on its own share, and the mean of all tasks' weights starts the next round.
+and, for the rest, classes by hash. In each round, each task trains on every word of its own
+texts, a run of texts at a time, and the mean of all tasks' weights, weighted by their words,
+starts the next round.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm import symbols
-from quoteflow.llm.storage import checkpointed
 
 FREQUENT, CLASSES, HIDDEN, SIDE = 96, 32, 24, 2
 SIZE = FREQUENT + CLASSES
-EXAMPLES = 8
 ROUNDS = 3
 RATE = 0.05
+LEAST_BATCH, MOST_BATCH = 256, 8192
+BLOCK = 4096
 _AROUND = [*range(-SIDE, 0), *range(1, SIDE + 1)]
 _SHAPES = ((len(_AROUND), SIZE + 1, HIDDEN), (HIDDEN,), (HIDDEN, SIZE), (SIZE,))
 _LOWER = np.array([*range(65), *range(97, 123), *range(91, 256)], np.uint8)
@@ -89,66 +90,86 @@ def log_chances(flat: np.ndarray, ids: np.ndarray, around: np.ndarray, block: in
     return out
 
 
-def trained(flat: np.ndarray, ids: np.ndarray, around: np.ndarray, batch: int = 256) -> np.ndarray:
-    """The weights after one pass of AdaGrad over the examples."""
-    flat = flat.copy()
-    weights, squares = _split(flat), _split(np.full(len(flat), 1e-3, np.float32))
-    for at in range(0, len(ids), batch):
-        own, near = ids[at : at + batch], around[at : at + batch]
-        hidden, scores = _forward(weights, near)
+def _sums_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sum of the rows of each."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[first], np.add.reduceat(rows[order], first, axis=0)
+
+
+class Training:
+    """AdaGrad over any number of runs of words. Batches grow with the words seen: small ones
+    learn fast at first, and large ones cost less once the weights have settled."""
+
+    def __init__(self, flat: np.ndarray) -> None:
+        self.flat, self.seen = flat.copy(), 0
+        self._weights, self._squares = _split(self.flat), _split(np.full(len(flat), 1e-3, np.float32))
+
+    def learn(self, ids: np.ndarray, around: np.ndarray) -> None:
+        """One pass over the words in mixed order."""
+        order = np.random.Generator(np.random.PCG64(len(ids))).permutation(len(ids))
+        ids, around, at = ids[order], around[order], 0
+        while at < len(ids):
+            end = at + min(max(self.seen // 16, LEAST_BATCH), MOST_BATCH)
+            self._step(ids[at:end], around[at:end])
+            self.seen += len(ids[at:end])
+            at = end
+
+    def _step(self, own: np.ndarray, near: np.ndarray) -> None:
+        hidden, scores = _forward(self._weights, near)
         error = np.exp(scores)
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(own)), own] -= 1
         error /= len(own)
-        back = (error @ weights[2].T) * (1 - hidden**2)
-        inner = np.zeros_like(weights[0])
+        back = (error @ self._weights[2].T) * (1 - hidden**2)
         for i in range(len(_AROUND)):
-            np.add.at(inner[i], near[:, i], back)
-        for weight, square, slope in zip(weights, squares, (inner, back.sum(axis=0), hidden.T @ error, error.sum(axis=0))):
-            square += slope**2
-            weight -= RATE * slope / np.sqrt(square)
-    return flat
+            keys, slope = _sums_by(near[:, i], back)
+            self._move(0, (i, keys), slope)
+        for which, slope in enumerate((back.sum(axis=0), hidden.T @ error, error.sum(axis=0)), 1):
+            self._move(which, ..., slope)
 
+    def _move(self, which: int, part: object, slope: np.ndarray) -> None:
+        square = self._squares[which][part] + slope**2
+        self._squares[which][part] = square
+        self._weights[which][part] -= RATE * slope / np.sqrt(square)
 
-def _examples(known: np.ndarray) -> Callable:
-    """Training examples of each document: those of its words with the smallest hashes of
-    word and place, EXAMPLES at most."""
+
+def _round(known: np.ndarray, weights) -> Callable:
+    """Blocks of the task's weights, each times the number of words trained on."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        training = Training(weights.value)
         for _, part in symbols.slices(batches, "text"):
-            words = _words(part)
-            ids, around = with_context(words, known)
-            order = np.lexsort((symbols.mixed(words.code + np.arange(len(ids), dtype=np.uint64)), words.row))
-            row = words.row[order]
-            few = order[np.arange(len(row)) - np.searchsorted(row, row) < EXAMPLES]
-            table = np.column_stack([ids[few], around[few]]).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], ["examples"])
+            training.learn(*with_context(_words(part), known))
+        if training.seen:
+            blocks = [training.flat[at : at + BLOCK].tobytes() for at in range(0, len(training.flat), BLOCK)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks))), pa.array([training.seen] * len(blocks)), pa.array(blocks, pa.binary())], ["block", "seen", "weights"])
 
     return rows
 
 
-def _round(weights) -> Callable:
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat, seen = weights.value, 0
-        for batch in batches:
-            table = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(-1, 1 + len(_AROUND)).astype(np.int64)
-            table = table[np.random.Generator(np.random.PCG64(len(table))).permutation(len(table))]
-            flat, seen = trained(flat, table[:, 0], table[:, 1:]), seen + len(table)
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(np.float64) * seen), pa.array(np.full(len(flat), seen))], ["place", "weight", "seen"])
-
-    return rows
+def _means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weighted mean of each block, of which all rows are in this task."""
+    sums: dict[int, np.ndarray] = {}
+    words: dict[int, int] = {}
+    for batch in batches:
+        for block, seen, weights in zip(*(column.to_pylist() for column in batch.columns)):
+            sums[block] = sums.get(block, 0) + np.frombuffer(weights, np.float32).astype(np.float64) * seen
+            words[block] = words.get(block, 0) + seen
+    means = [(sums[block] / words[block]).astype(np.float32).tobytes() for block in sums]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(means, pa.binary())], ["block", "weights"])
 
 
 def trained_model(texts: DataFrame, known: np.ndarray) -> np.ndarray:
-    """Weights trained on examples of all documents, averaged over tasks after each round."""
-    examples = checkpointed(texts.select("text").mapInArrow(_examples(known), "examples binary"))
+    """Weights trained on every word of all documents, averaged over tasks after each round."""
     flat = first_weights()
     for _ in range(ROUNDS):
         weights = texts.sparkSession.sparkContext.broadcast(flat)
-        means = examples.mapInArrow(_round(weights), "place long, weight double, seen long").groupBy("place").agg((F.sum("weight") / F.sum("seen")).alias("weight")).toArrow()
-        flat = flat.copy()
-        flat[means["place"].to_numpy()] = means["weight"].to_numpy()
+        blocks = texts.select("text").mapInArrow(_round(known, weights), "block long, seen long, weights binary")
+        means = blocks.repartition("block").mapInArrow(_means, "block long, weights binary").toArrow().sort_by("block")
+        if means.num_rows:
+            flat = np.frombuffer(b"".join(means["weights"].to_pylist()), np.float32)
     return flat
 
 

@@ -17,3 +17,12 @@ def test_ordered_texts_score_above_shuffled_ones(spark, docs):
     assert rows[601].log_likelihood == rows[602].n_words == 0 and rows[601].mean_log_likelihood is None
     assert rows[603].n_words == 1 and len(rows) == 604
     assert language_model.scored(docs([])).count() == 0
+
+
+def test_each_round_trains_on_every_word(spark, docs):
+    """Made-up texts: a long one, short ones and empty ones."""
+    texts = docs([" ".join(f"w{i % 50}" for i in range(20_000)), "one two", "three", "", None]).repartition(2).select("text")
+    known = language_model.vocabulary(texts)
+    weights = spark.sparkContext.broadcast(language_model.first_weights())
+    rows = texts.mapInArrow(language_model._round(known, weights), "block long, seen long, weights binary")
+    assert sum(r.seen for r in rows.where("block = 0").collect()) == 20_003
