@@ -12,7 +12,8 @@ comparing only where a gram recurs.
 2. Take each gram of which a side recurs with its context: all symbols of those windows
    around it that can recur and have no gram of a smaller hash. A context that its own task has already met in an earlier text is
    settled there, so a passage that fills a third of all texts costs one row a task.
-3. Group the other contexts by gram and compare their windows exactly.
+3. Group the other contexts by gram and compare their windows exactly. Grams with very many
+   contexts would not fit in one task; their windows are grouped by 128-bit hashes instead.
 
 Each step's rows come from the texts again, so a lost executor costs a rerun of
 its tasks and nothing else.
@@ -39,6 +40,8 @@ REST_BITS = CODE_BITS - PART_BITS
 TOUCHED_BITS = 20
 NEIGHBOURS = 4
 SEEN_CONTEXTS = 1 << 17
+CROWD = 4096
+CROWD_BITS = 20
 _LAST = (1 << 63) - 1
 _LEFT = np.uint64(0xA5A5A5A5A5A5A5A5)
 
@@ -209,7 +212,30 @@ def _merged(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _context_rows(rule: Rule, marked) -> Callable:
+def _crowd_rows(rule: Rule, marked, least: int) -> Callable:
+    """How many recurring grams of the task begin with the same bits, where at least `least` do."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << CROWD_BITS, np.int64)
+        for _, part in symbols.slices(batches, "text"):
+            chosen = chosen_grams(*rule.read(part), rule)
+            np.add.at(counts, (chosen.code[_recurs(marked.value, chosen).any(axis=0)] >> np.uint64(64 - CROWD_BITS)).astype(np.int64), 1)
+        cells = np.flatnonzero(counts >= least)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+    return rows
+
+
+def crowded(texts: DataFrame, rule: Rule, marked) -> np.ndarray:
+    """The sorted beginnings of grams that have more than CROWD contexts. Either way of
+    comparing gives the same result, so tasks leave out their small counts."""
+    counts = texts.select("text").mapInArrow(_crowd_rows(rule, marked, max(1, CROWD >> 9)), "cell long, n long")
+    return np.sort(counts.groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") > CROWD).toArrow()["cell"].to_numpy())
+
+
+def _context_rows(rule: Rule, marked, crowds: np.ndarray, of_crowds: bool) -> Callable:
+    """Contexts of the grams that are crowded, or of those that aren't."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, tuple[int, int]] = {}
         for batch, part in symbols.slices(batches, "text"):
@@ -224,6 +250,8 @@ def _context_rows(rule: Rule, marked) -> Callable:
             low = np.maximum(chosen.at - np.where(sides[0], far, near), chosen.low)
             high = np.minimum(chosen.at + rule.gram + np.where(sides[1], far, near), chosen.high)
             keep = sides.any(axis=0) & (high - low >= rule.window)
+            if len(crowds):
+                keep &= np.isin((chosen.code >> np.uint64(64 - CROWD_BITS)).astype(np.int64), crowds) == of_crowds
             at, grams, row, low, high = chosen.at[keep], chosen.code[keep], row[keep], low[keep], high[keep]
             place, text_key = batch.column("place").to_numpy()[row], batch.column("text_key").to_numpy()[row]
             raw, width = codes.tobytes(), codes.itemsize
@@ -319,12 +347,49 @@ def _span_rows(rule: Rule, kind: np.dtype) -> Callable:
     return rows
 
 
+def _window_rows(rule: Rule, kind: np.dtype) -> Callable:
+    """Every window of each context with two hashes of its symbols."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context = batch.column(batch.schema.get_field_index("context"))
+            codes = np.frombuffer(b"".join(context.to_pylist()), kind).astype(np.uint64)
+            length = pc.binary_length(context).to_numpy().astype(np.int64) // kind.itemsize
+            windows = length - rule.window + 1
+            owner = np.repeat(np.arange(len(length)), windows)
+            offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+            first = (np.cumsum(length) - length)[owner] + offset
+            hashes = [symbols.gram_codes(symbols.prefix_sums(symbols.mixed(codes + np.uint64(salt))), rule.window)[first] if len(first) else np.zeros(0, np.uint64) for salt in (1, 1 << 40)]
+            place, text_key, at, before = (batch.column(batch.schema.get_field_index(x)).to_numpy()[owner] for x in ("place", "text_key", "at", "before"))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (place, text_key, at, at - before + offset, *(h.view(np.int64) for h in hashes))], ["place", "text_key", "at", "begin", "code", "check"])
+
+    return rows
+
+
+def _crowd_spans(contexts: DataFrame, rule: Rule, kind: np.dtype) -> DataFrame:
+    """Spans of contexts too many to compare in one task: the first place of each window is
+    found by its hashes, with one row per window and task in the shuffle. The few windows that
+    occur more than CROWD times are looked up in every task, so their rows never meet in one."""
+    contexts = checkpointed(contexts)
+    windows = contexts.where("context IS NOT NULL").mapInArrow(_window_rows(rule, kind), "place long, text_key int, at long, begin long, code long, check long")
+    when = F.struct("place", "begin") if rule.within_text else F.col("place")
+    keys = ["code", "check"]
+    firsts = checkpointed(windows.groupBy(*keys).agg(F.min(when).alias("first"), F.count("*").alias("n")).where("n > 1"))
+    looked_up = windows.join(F.broadcast(firsts.where(F.col("n") > CROWD)), keys, "left")
+    others = looked_up.where("n IS NULL").drop("first", "n").join(firsts.where(F.col("n") <= CROWD), keys)
+    again = looked_up.where("n IS NOT NULL").unionByName(others).where(F.col("first") < when)
+    spans = again.groupBy("place", "text_key", "at").agg(F.min("begin").alias("start"), (F.max("begin") + rule.window).alias("stop")).drop("at")
+    return spans.unionByName(contexts.where("context IS NULL").select(spans.columns))
+
+
 def repeated_spans(texts: DataFrame, rule: Rule, kind: type) -> DataFrame:
     """Spans of symbols covered by windows that also start earlier: place, text_key,
     start, stop. Spans of one text may touch or overlap. `texts` comes from `with_keys`."""
     marked = texts.sparkSession.sparkContext.broadcast(recurring(texts, rule))
-    contexts = texts.select("text", "place", "text_key").mapInArrow(_context_rows(rule, marked), _OPEN)
-    return contexts.repartition("gram").sortWithinPartitions("gram", "place", "at").mapInArrow(_span_rows(rule, np.dtype(kind)), "place long, text_key int, start long, stop long")
+    crowds = crowded(texts, rule, marked)
+    contexts = lambda of_crowds: texts.select("text", "place", "text_key").mapInArrow(_context_rows(rule, marked, crowds, of_crowds), _OPEN)
+    spans = contexts(False).repartition("gram").sortWithinPartitions("gram", "place", "at").mapInArrow(_span_rows(rule, np.dtype(kind)), "place long, text_key int, start long, stop long")
+    return spans.unionByName(_crowd_spans(contexts(True), rule, np.dtype(kind))) if len(crowds) else spans
 
 
 def texts_with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:

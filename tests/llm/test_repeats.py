@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from quoteflow.llm import byte_repeats, word_repeats
+from quoteflow.llm import byte_repeats, repeats, word_repeats
 
 
 def made_texts(seed: int) -> list[str | None]:
@@ -58,6 +58,32 @@ def test_against_every_window(spark, docs, folder_of, query, plain):
     assert any(row[1] for row in found.values())
 
 
+@pytest.mark.parametrize("query, plain", [(byte_repeats.remove_repeated_bytes, plain_bytes), (word_repeats.remove_repeated_passages, plain_words)])
+def test_common_grams_are_not_compared_in_one_task(spark, docs, folder_of, monkeypatch, query, plain):
+    monkeypatch.setattr(repeats, "CROWD", 6)
+    largest, compare = [], repeats._span_rows
+
+    def counted(rule, kind):
+        rows = compare(rule, kind)
+        most = spark.sparkContext.accumulator(0)
+        largest.append(most)
+
+        def checked(batches):
+            for batch in batches:
+                grams = [x for x, context in zip(batch.column(0).to_pylist(), batch.column(5).to_pylist()) if context is not None]
+                most.add(sum(grams.count(x) > 6 for x in set(grams)))
+                yield from rows(iter([batch]))
+
+        return checked
+
+    texts = made_texts(4)
+    folder = folder_of(docs(texts).repartition(4))
+    assert {r[0]: tuple(r[1:]) for r in query(spark, folder).collect()} == plain(texts)
+    monkeypatch.setattr(repeats, "_span_rows", counted)
+    query(spark, folder).collect()
+    assert [most.value for most in largest] == [0]
+
+
 def test_repeated_ids_and_no_rows(spark, docs, folder_of):
     text = " ".join(f"w{i}" for i in range(40))
     rows = byte_repeats.remove_repeated_bytes(spark, folder_of(docs([text, text, text, None], ids=[4, 4, None, None]))).collect()
