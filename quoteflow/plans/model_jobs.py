@@ -104,8 +104,8 @@ def model_roundtrip(spark: SparkSession, folder: str, model_path: str | None = N
     original.save(spark, path)
     other = spark.newSession()
     loaded = LinearModel.load(other, path)
-    features = rows.select(VOLUME)
-    scored = loaded.pipeline.transform(original.pipeline.transform(features).withColumnRenamed("prediction", "_p0").drop("_features"))
+    first = original.pipeline.transform(rows.select(VOLUME)).select(VOLUME, F.col("prediction").alias("_p0"))
+    scored = loaded.pipeline.transform(first)
     return scored.agg(F.coalesce(F.max(F.abs(F.col("prediction") - F.col("_p0"))), F.lit(0.0)).alias("max_diff")).select(
         F.lit(loaded.slope).alias("slope"), F.lit(loaded.intercept).alias("intercept"), "max_diff"
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quoteflow.schemas import TOPIC_RECORD
+from quoteflow.session import prepare
 from quoteflow.sources import fs
 
 
@@ -55,6 +56,7 @@ class Topic:
     # ---- reading -------------------------------------------------------
     def read(self, spark: SparkSession, starting: str = "earliest") -> DataFrame:
         """All records currently in the topic, as a batch."""
+        prepare(spark)
         if self.is_kafka:
             return (
                 spark.read.format("kafka").options(**self.options)
@@ -71,6 +73,7 @@ class Topic:
         present when the query first starts on ``checkpoint`` are never read.
         The start time is kept in a marker beside the checkpoint.
         """
+        prepare(spark)
         if self.is_kafka:
             reader = (
                 spark.readStream.format("kafka").options(**self.options)

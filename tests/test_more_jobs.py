@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quoteflow.plans import landing_jobs, model_jobs, requests_jobs, stream_jobs, ticks
 from quoteflow.streaming.archive import read_archive, start_archive
 
-from conftest import multiset
+from comparing import multiset
 
 SCALES = ["sf0.01", "odd"]
 

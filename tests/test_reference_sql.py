@@ -5,7 +5,7 @@ import pytest
 
 from quoteflow.plans import daily, model_jobs, ticks
 
-from conftest import multiset
+from comparing import multiset
 
 CASES = [
     (daily.dedupe_rows, daily.DISTINCT_QUOTES_SQL),
