@@ -25,7 +25,7 @@ _RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
 def _word_symbols(texts: symbols.Texts) -> tuple[np.ndarray, np.ndarray]:
     found = symbols.words(texts)
-    return (found.code >> np.uint64(32)).astype(np.uint32) | np.uint32(1), symbols.ends_of(found.row, len(texts.bounds) - 1)
+    return found.code | np.uint64(1), symbols.ends_of(found.row, len(texts.bounds) - 1)
 
 
 def prefix_groups(suffixes: np.ndarray, members: np.ndarray, depth: int = 0) -> Iterator[np.ndarray]:
@@ -51,7 +51,7 @@ def prefix_groups(suffixes: np.ndarray, members: np.ndarray, depth: int = 0) ->
 
 def deep_nodes(suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order, and for each in that order the number of its node `depth` words deep."""
-    order = np.argsort(np.ascontiguousarray(suffixes[:, :depth].astype(">u4")).view(f"S{4 * depth}").ravel(), kind="stable")
+    order = np.argsort(np.ascontiguousarray(suffixes[:, :depth].astype(">u8")).view(f"S{8 * depth}").ravel(), kind="stable")
     ordered = suffixes[order, :depth]
     common = np.minimum.accumulate(ordered[1:] == ordered[:-1], axis=1).sum(axis=1)
     return order, np.concatenate([[0], np.cumsum(common < depth)])
@@ -98,7 +98,7 @@ def repeated_word_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     share an id, the same position is taken in any one order; null spans mean none.
     Other columns are ignored."""
     texts = repeats.with_keys(docs, id_col, text_col)
-    return repeats.texts_with_spans(texts, repeats.repeated_spans(texts, RULE, np.uint32))
+    return repeats.texts_with_spans(texts, repeats.repeated_spans(texts, RULE, np.uint64))
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,3 +101,9 @@ def test_large_groups_split_by_longer_prefixes(monkeypatch):
     assert sorted(np.concatenate(groups)) == list(range(300))
     owner = {tuple(suffixes[i]): n for n, group in enumerate(groups) for i in group}
     assert all(owner[tuple(suffixes[i])] == n for n, group in enumerate(groups) for i in group)
+
+
+def test_passages_that_differ_in_one_similar_word_stay(spark, docs):
+    """Words are told apart by all 64 bits of their hash; these two agree in half of them."""
+    texts = [" ".join(f"w{i}" if i != 7 else word for i in range(20)) for word in ("n33524", "n115014")]
+    assert all(row["spans"] is None for row in word_repeats.repeated_word_spans(docs(texts)).collect())
