@@ -116,7 +116,10 @@ def manifest(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
 
     A group's leaves stand in the given order, null first, and then in that of their digests.
     A group of one leaf has it as its subroot; null is a group. No leaves give no rows."""
-    rows = checkpointed(numbered(leaves.select(F.struct("*").alias("row"), "group", *(F.col(c).alias(f"order{i}") for i, c in enumerate([*order, "leaf"])), F.col("leaf").alias("node")), [f"order{i}" for i in range(len(order) + 1)]).select("row", "tree", "at", "size", "node", F.lit(0).alias("level")))
+    keys = {f"order{i}": F.col(c) for i, c in enumerate([*order, "leaf"])}
+    # The range sort reads its input twice, so what the leaves are made of is read before.
+    rows = checkpointed(leaves).select(F.struct("*").alias("row"), "group", F.col("leaf").alias("node"), *(c.alias(name) for name, c in keys.items()))
+    rows = checkpointed(numbered(rows, list(keys)).select("row", "tree", "at", "size", "node", F.lit(0).alias("level")))
     columns = ["level", "tree", "at", "size", "node"]
     levels = _above(rows, 0)
     nodes = reduce(DataFrame.unionByName, (level.select(*columns, "members") for level in levels), rows.select(columns).where("size = 1").withColumn("members", F.lit(None).cast("binary")))
