@@ -132,3 +132,11 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller has made."""
     fs, path = _fs_and_path(spark, folder)
     fs.delete(path, True)
+
+
+def require_outside(spark: SparkSession, watched: str, **paths: str | None) -> None:
+    """Raise an error if one of the named paths lies inside the folder ``watched``."""
+    folder = qualified(spark, watched).rstrip("/") + "/"
+    for name, path in paths.items():
+        if path and f"{qualified(spark, path).rstrip('/')}/".startswith(folder):
+            raise ValueError(f"{name} must not lie inside the watched folder: {path}")

@@ -124,11 +124,6 @@ class RoutedCsvExport:
         self.write(batch, route, batch_id)
 
 
-def _inside(child: str, parent: str) -> bool:
-    c, p = child.rstrip("/") + "/", parent.rstrip("/") + "/"
-    return c.startswith(p)
-
-
 def export_stream(spark: SparkSession, watched: str, schema: T.StructType = QUOTE, fmt: str = "parquet",
                   **source_options: str) -> DataFrame:
     """The rows of files arriving in ``watched``, each tagged with its file's location."""
@@ -147,10 +142,7 @@ def start_file_export(spark: SparkSession, watched: str, target: str, overflow_d
     file lands.
     """
     fs.ensure_folder(spark, watched)
-    watched_q = fs.qualified(spark, watched)
-    for name, path in (("target", target), ("overflow_dir", overflow_dir), ("checkpoint", checkpoint)):
-        if path and _inside(fs.qualified(spark, path), watched_q):
-            raise ValueError(f"{name} must not lie inside the watched folder: {path}")
+    fs.require_outside(spark, watched, target=target, overflow_dir=overflow_dir, checkpoint=checkpoint)
     export = batch_function or RoutedCsvExport(target, overflow_dir, route_log or f"{checkpoint.rstrip('/')}-routes", parts)
     writer = (
         export_stream(spark, watched, schema, fmt, **source_options).writeStream
