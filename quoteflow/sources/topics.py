@@ -114,6 +114,23 @@ class Topic:
             return
         records.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/{owner}")
 
+    def publish_once(self, values: DataFrame, owner: str) -> None:
+        """Publish into a sub-folder owned by ``owner`` (a batch id), unless it is there already.
+
+        The messages are written elsewhere and appear all at once, so a stream that reads the topic
+        meanwhile gets each of them once, also when the batch is replayed. On Kafka this is an
+        ordinary (at-least-once) publish.
+        """
+        if self.is_kafka:
+            self.publish_owned(values, owner)
+            return
+        spark, root = values.sparkSession, self.path.rstrip("/")
+        if not fs.exists(spark, f"{root}/{owner}"):
+            attempt = f"{root}-attempts/{owner}-{uuid.uuid4().hex[:12]}"
+            _as_records(values, self.name).write.parquet(attempt)
+            if not fs.rename(spark, attempt, f"{root}/{owner}"):
+                raise OSError(f"could not move {attempt} into the topic; the batch has to run again")
+
     def publish_stream(self, values: DataFrame, checkpoint: str, writer_id: str = "stream") -> DataStreamWriter:
         """A stream writer appending every row's ``value``; start it with the trigger of choice."""
         records = _as_records(values, self.name)

@@ -50,11 +50,15 @@ class AppendUpdates:
 
 
 def start_running_means(spark: SparkSession, source: Topic, out: str, checkpoint: str,
-                        trigger: str | None = "availableNow", starting: str = "earliest", **source_options: str) -> StreamingQuery:
-    """Start the running mean in update mode; with ``availableNow`` it drains and stops."""
+                        trigger: str | None = "availableNow", starting: str = "earliest", means=running_means,
+                        **source_options: str) -> StreamingQuery:
+    """Start the running mean in update mode; with ``availableNow`` it drains and stops.
+
+    ``means`` makes the report, with one row per asset, from the topic's records.
+    """
     records = source.read_stream(spark, starting=starting, checkpoint=checkpoint, **source_options)
     writer = (
-        running_means(records).writeStream.outputMode("update")
+        means(records).writeStream.outputMode("update")
         .foreachBatch(AppendUpdates(out)).option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, trigger).start()
@@ -75,7 +79,6 @@ def current_means(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _latest(updates: DataFrame) -> DataFrame:
-    latest = updates.groupBy(ASSET).agg(
-        F.max_by(F.struct("messages", MEAN_CLOSE), F.col("batch")).alias("r")
-    )
-    return latest.select(ASSET, F.col("r.messages").alias("messages"), F.col(f"r.{MEAN_CLOSE}").alias(MEAN_CLOSE))
+    values = [c for c in updates.columns if c not in (ASSET, "batch")]
+    latest = updates.groupBy(ASSET).agg(F.max_by(F.struct(*values), F.col("batch")).alias("r"))
+    return latest.select(ASSET, "r.*")

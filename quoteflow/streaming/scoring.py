@@ -55,9 +55,13 @@ class RequestBatch:
         self.out = out.rstrip("/")
         self.topic = topic
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def publish(self, accepted: DataFrame, batch_id: int) -> None:
+        """Publish the accepted requests of a batch as quote messages."""
         from quoteflow.plans.requests_jobs import scored_message
 
+        self.topic.publish_owned(accepted.select(scored_message(accepted).alias("value")), f"batch-{batch_id}")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         routed = route_requests(batch).withColumn(
             PREDICTED, F.when(F.col("error").isNull(), self.model.predict(F.col(VOLUME)))
         ).persist()
@@ -69,14 +73,14 @@ class RequestBatch:
             routed.where(F.col("error").isNotNull()).select("request_id", "body", "error").write.mode(
                 "overwrite"
             ).parquet(f"{self.out}/rejects/batch={batch_id}")
-            self.topic.publish_owned(accepted.select(scored_message(accepted).alias("value")), f"batch-{batch_id}")
+            self.publish(accepted, batch_id)
         finally:
             routed.unpersist()
 
 
 def start_request_scoring(spark: SparkSession, requests_path: str, out: str, checkpoint: str, model: LinearModel,
                           topic: Topic, files: str | None = None, max_files: int | None = None,
-                          trigger: str | None = "availableNow") -> StreamingQuery:
+                          trigger: str | None = "availableNow", batch_function=None) -> StreamingQuery:
     """Validate, score and route requests landing under ``requests_path`` as a stream."""
     allow_duplicate_keys(spark)
     reader = spark.readStream.schema("request_id bigint, received_at timestamp, body string")
@@ -85,7 +89,7 @@ def start_request_scoring(spark: SparkSession, requests_path: str, out: str, che
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     requests = reader.parquet(requests_path)
-    writer = requests.writeStream.foreachBatch(RequestBatch(model, out, topic)).option("checkpointLocation", checkpoint)
+    writer = requests.writeStream.foreachBatch(batch_function or RequestBatch(model, out, topic)).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
