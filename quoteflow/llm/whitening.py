@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.llm.storage import checkpointed
+
 COMPONENTS = 8
 SCALE = 1024
 SHIFT = 100_000
@@ -42,7 +44,8 @@ class Fit(NamedTuple):
 
 
 def stepped(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """Ids with their vector in whole steps (`steps`), 1024 to a unit and counted from -100000.
+    """Ids with their vector in whole steps (`steps`, 64-bit numbers as bytes), 1024 to a unit and
+    counted from -100000. They are stored, as every pass of the fit reads them.
 
     A vector is left out if it is null or empty, holds an entry that is null, not finite or over
     2^40 steps, or has another length than most."""
@@ -50,12 +53,21 @@ def stepped(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
     rows = rows.where(F.forall("entries", lambda c: F.coalesce(F.abs(c) < MOST_STEPS, F.lit(False))) & (F.size("entries") > 0))
     size = rows.groupBy(F.size("entries").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     rows = rows.where(F.size("entries") == (size["size"] if size else 0))
-    return rows.select("vec_id", F.transform("entries", lambda c: F.floor(c).cast("long") + SHIFT).alias("steps"))
+    kind = rows.schema["vec_id"].dataType.simpleString()
+    return checkpointed(rows.mapInArrow(_packed, f"vec_id {kind}, steps binary"))
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            entries = pc.list_flatten(batch.column(1)).to_numpy().reshape(batch.num_rows, -1)
+            steps = np.floor(entries).astype(np.int64) + SHIFT
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([row.tobytes() for row in steps], pa.binary())], ["vec_id", "steps"])
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     steps = batch.column(batch.schema.get_field_index("steps"))
-    return pc.list_flatten(steps).to_numpy().reshape(batch.num_rows, -1)
+    return np.frombuffer(b"".join(steps.to_pylist()), np.int64).reshape(batch.num_rows, -1)
 
 
 def _summed(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> list:
