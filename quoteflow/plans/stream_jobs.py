@@ -283,3 +283,12 @@ def archive_quote_topic(spark: SparkSession, folder: str, out: str | None = None
     finally:
         query.stop()
     return read_archive(spark, f"{out}/records").select("offset", "partition", "topic", "timestamp", "key", "value", "day")
+
+
+def asset_clock_means(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Window means over the whole quote topic in which each asset's own clock closes its windows."""
+    from quoteflow.streaming.asset_clocks import read_clocked_means, start_clocked_windows
+
+    out = out or work_dir(spark, "asset_clock_means")
+    start_clocked_windows(spark, ticks_topic(folder), out, f"{out}/checkpoint").awaitTermination()
+    return read_clocked_means(spark, out)
