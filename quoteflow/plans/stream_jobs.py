@@ -292,3 +292,17 @@ def asset_clock_means(spark: SparkSession, folder: str, out: str | None = None)
     out = out or work_dir(spark, "asset_clock_means")
     start_clocked_windows(spark, ticks_topic(folder), out, f"{out}/checkpoint").awaitTermination()
     return read_clocked_means(spark, out)
+
+
+def live_daily_leaders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every change of a day's volume leader on the quote topic, as published while it is followed live."""
+    from quoteflow.streaming.day_leaders import read_leader_changes, start_day_leaders
+
+    out = out or work_dir(spark, "daily_leaders")
+    topic = Topic("daily-leaders", format="parquet", path=f"{out}/daily-leaders")
+    query = start_day_leaders(spark, ticks_topic(folder), out, f"{out}/checkpoint", topic)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return read_leader_changes(spark, out)

@@ -22,7 +22,7 @@ from quoteflow.operators.windows import parse_quotes, window_end_of
 from quoteflow.schemas import ASSET, CLOSE, MEAN_CLOSE
 from quoteflow.session import with_trigger
 from quoteflow.sources.topics import Topic
-from quoteflow.streaming.batch_state import BatchState
+from quoteflow.sources.batch_state import BatchState
 
 WINDOW_SECONDS = 600
 DELAY_SECONDS = 600

@@ -16,7 +16,7 @@ from quoteflow.operators.windows import parse_quotes, window_end_of
 from quoteflow.schemas import ASSET
 from quoteflow.session import with_trigger
 from quoteflow.sources.topics import Topic
-from quoteflow.streaming.batch_state import BatchState
+from quoteflow.sources.batch_state import BatchState
 from quoteflow.streaming.window_report import DELAY
 
 LATE = f"offset bigint, {ASSET} string, event_time timestamp, window_end timestamp, watermark timestamp"

@@ -28,7 +28,7 @@ from quoteflow.operators.ranking import daily_top_k
 from quoteflow.schemas import ASSET, CLOSE, DATE, MEAN_CLOSE, QUOTE, QUOTE_COLUMNS
 from quoteflow.sinks.files import csv_sink, parquet_sink, read_csv
 from quoteflow.sources import fs
-from quoteflow.streaming.batch_state import BatchState
+from quoteflow.sources.batch_state import BatchState
 
 MERGE_EVERY = 96
 MEAN_REPORT = f"{ASSET} string, clean_rows bigint, {MEAN_CLOSE} double"
