@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.llm import symbols
 from quoteflow.llm.repeats import bitmap, is_set
+from quoteflow.llm.storage import checkpointed
 
 WINDOW = 8
 LEAST_LITERALS = 4
@@ -81,6 +82,49 @@ def _windows(key: str, marked=None) -> Callable:
     return rows
 
 
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words of each item and one hash of them all."""
+    for batch, part in symbols.slices(batches, "text"):
+        row, _, value = templates(part)
+        bounds = symbols.ends_of(row, batch.num_rows)
+        codes = symbols.run_codes(symbols.prefix_sums(symbols.mixed(value)), bounds[:-1], bounds[1:])
+        yield pa.RecordBatch.from_arrays([batch.column("item_id"), batch.column("text_key"), pa.array(np.diff(bounds)), pa.array(codes.view(np.int64))], ["item_id", "text_key", "size", "code"])
+
+
+def _runs(sizes: list[int], marked) -> Callable:
+    """Marked hashes of the runs of some sizes in each document."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, part in symbols.slices(batches, "text"):
+            row, _, value = templates(part)
+            sums = symbols.prefix_sums(symbols.mixed(value))
+            for size in sizes:
+                codes = symbols.gram_codes(sums, size)
+                at = np.flatnonzero(is_set(marked.value, codes >> np.uint64(64 - BITMAP_BITS)))
+                at = at[row[at] == row[at + size - 1]]
+                owner = pa.array(row[at])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(owner), batch.column("text_key").take(owner), pa.array(codes[at].view(np.int64))], ["doc_id", "text_key", "code"])
+
+    return rows
+
+
+def _marked(codes: DataFrame):
+    """A bitmap of the beginnings of hashes, sent to every executor."""
+    return codes.sparkSession.sparkContext.broadcast(bitmap(codes.select(F.shiftrightunsigned("code", 64 - BITMAP_BITS)), BITMAP_BITS))
+
+
+def _whole_items(texts: DataFrame, items: DataFrame, sized: DataFrame) -> DataFrame | None:
+    """Items that have no template window, found word for word; None if every item has one."""
+    whole = items.mapInArrow(_whole, "item_id long, text_key long, size long, code long").where(F.col("size") >= LEAST_LITERALS)
+    whole = checkpointed(whole.join(sized.select(F.col("item_key").alias("text_key")).distinct(), "text_key", "left_anti"))
+    sizes = [row["size"] for row in whole.select("size").distinct().collect()]
+    if not sizes:
+        return None
+    found = texts.mapInArrow(_runs(sizes, _marked(whole)), "doc_id long, text_key long, code long").distinct()
+    one = F.lit(1).cast("long")
+    return found.join(whole.select("code", "item_id").distinct(), "code").select("doc_id", "text_key", "item_id", one.alias("n_windows"), one.alias("n_item_windows"), F.lit(True).alias("exact"))
+
+
 def _keyed(table: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     return table.select(F.col(id_col).cast("long").alias(name), text.alias("text"), F.xxhash64(text).alias("text_key"))
@@ -98,15 +142,16 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item
     """A row for each document and benchmark item found in it: doc_id, text_key, item_id,
     n_windows (template windows found), n_item_windows and exact (no value was changed).
 
-    An item counts as found with half of its windows, or 13 of them. Items under 8 words
-    have no window and can't be found; null texts hold nothing. Rows without an id are
-    matched like others; repeated rows give one result. Other columns are ignored."""
-    spark = docs.sparkSession
+    An item counts as found with half of its windows, or 13 of them. An item under 8 words, or
+    without 4 literal words in a row of 8, has no window; it is found as a whole, by its exact words
+    (case and punctuation aside), and counts as one window. Items under 4 words say too little to
+    tell a leak from ordinary text and are not looked for. Null texts hold nothing. Rows without an
+    id are matched like others; repeated rows give one result. Other columns are ignored."""
     shape = "{} long, text_key long, at long, code long, values array<long>"
-    items = _keyed(items, item_col, text_col, "item_id").distinct().mapInArrow(_windows("item_id"), shape.format("item_id")).withColumnsRenamed({"text_key": "item_key", "at": "item_at", "values": "item_values"})
+    texts, whole_items = _keyed(docs, id_col, text_col, "doc_id"), _keyed(items, item_col, text_col, "item_id").distinct()
+    items = whole_items.mapInArrow(_windows("item_id"), shape.format("item_id")).withColumnsRenamed({"text_key": "item_key", "at": "item_at", "values": "item_values"})
     sizes = items.groupBy("item_id", "item_key").agg(F.count("*").alias("n_item_windows"))
-    marked = spark.sparkContext.broadcast(bitmap(items.select(F.shiftrightunsigned("code", 64 - BITMAP_BITS)), BITMAP_BITS))
-    found = _keyed(docs, id_col, text_col, "doc_id").mapInArrow(_windows("doc_id", marked), shape.format("doc_id"))
+    found = texts.mapInArrow(_windows("doc_id", _marked(items)), shape.format("doc_id"))
     pairs = found.join(items, "code").withColumn("shift", F.col("at") - F.col("item_at"))
     slots = F.filter(F.arrays_zip("item_values", "values"), lambda x: x["item_values"] != 0)
     owner = ["doc_id", "text_key", "item_id", "item_key"]
@@ -117,13 +162,15 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item
     whole = aligned.where(F.size("places") > 0).groupBy(*owner).agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_windows"), F.bool_and(exact).alias("exact"))
     sized = whole.join(sizes.withColumnsRenamed({"item_id": "sized_id", "item_key": "sized_key"}), F.col("item_id").eqNullSafe(F.col("sized_id")) & (F.col("item_key") == F.col("sized_key")))
     enough = F.least(F.lit(float(ENOUGH_WINDOWS)), ENOUGH_SHARE * F.col("n_item_windows"))
-    return sized.where(F.col("n_windows") >= enough).select("doc_id", "text_key", "item_id", "n_windows", "n_item_windows", "exact")
+    leaked = sized.where(F.col("n_windows") >= enough).select("doc_id", "text_key", "item_id", "n_windows", "n_item_windows", "exact")
+    short = _whole_items(texts, whole_items, sizes)
+    return leaked if short is None else leaked.unionByName(short)
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents in which no benchmark item is found, with all their columns."""
     leaks = leaked_items(docs, items).select(F.col("doc_id").alias("leak_id"), F.col("text_key").alias("leak_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("leak_key"))
+    same = docs["doc_id"].eqNullSafe(leaks["leak_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == leaks["leak_key"])
     return docs.join(leaks, same, "left_anti")
 
 

@@ -149,9 +149,9 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     that repeats another's id and text goes too. Groups whose rows all lack an id keep one
     row for each text."""
     kept = near_copy_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    keyed = docs.withColumn("text_key_", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed["text_key_"] == kept["kept_key"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key_"]).drop("text_key_")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+    same = keyed["id"].eqNullSafe(kept["kept_id"]) & (keyed["text_key"] == kept["kept_key"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
 
 
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteflow.llm import symbols
 
@@ -125,8 +126,8 @@ def measures(rows: symbols.Texts, least: int) -> list[np.ndarray]:
     return [np.diff(bounds), np.diff(word_chars[bounds]), per_row(_MARKS[rows.data]), dup_lines, _covered(bounds, at, np.full(len(at), WINDOW)), _covered(bounds, deep, longest[deep]), most]
 
 
-def with_quality(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document its text key, counts, base_failed and kept.
+def with_quality(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text", whole_row: bool = False) -> DataFrame:
+    """Per document its text key, counts, base_failed and kept; with `whole_row` also `row`, all its columns.
 
     base_failed: under 20 words, or over 30 % of the words in 8-word windows that occur
     twice. kept: not so, and within `limits`. Null and blank texts have no words and fail.
@@ -136,11 +137,12 @@ def with_quality(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, part in symbols.slices(batches, "text"):
             counts = [pa.array(x.astype(np.int64)) for x in measures(part, limits.least)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *counts], ["doc_id", "text_key", *_COUNTS])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), *counts], [*own, *_COUNTS])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
-    counted = texts.mapInArrow(rows, "doc_id long, text_key long, " + ", ".join(f"{x} long" for x in _COUNTS))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"), *([F.struct("*").alias("row")] if whole_row else []))
+    own = [c for c in texts.columns if c != "text"]
+    counted = texts.mapInArrow(rows, T.StructType([*(texts.schema[c] for c in own), *(T.StructField(c, T.LongType()) for c in _COUNTS)]))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     within = (100 * F.col("n_covered_words") <= limits.covered_percent * F.col("n_words")) & (F.col("longest_repeat") <= limits.longest)
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & within)
@@ -148,10 +150,7 @@ def with_quality(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_
 
 def of_good_quality(docs: DataFrame) -> DataFrame:
     """The documents that `with_quality` keeps, with all their columns."""
-    kept = with_quality(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    keyed = docs.withColumn("text_key_", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed["text_key_"] == kept["kept_key"])
-    return keyed.join(kept, same, "left_semi").drop("text_key_")
+    return with_quality(docs, whole_row=True).where("kept").select("row.*")
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,3 +38,17 @@ def test_clean_rows_stay(spark, docs):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 4] and kept.columns == table.columns
     assert leaks.without_leaks(table, items_of(spark, [])).count() == 5
     assert leaks.leaked_items(docs([]), items_of(spark, [ITEM])).count() == 0
+
+
+def test_short_items_are_found_word_for_word(spark, docs):
+    """Made-up questions too short for a template window, or made of numbers only."""
+    items = ["What is the tallest hill in Arda?", "1 2 3 4 5 6 7 8 9 10 11", "Too short", ITEM]
+    texts = [f"before. {items[0]} after", "so what is the tallest hill in arda", "what is the tallest tree in Arda?", f"x {items[1]} y", "1 2 3 4 5 6 7 8 9 10 12", "Too short", None, "in Arda?"]
+
+    def words(text):
+        return [w.strip("?.").lower() for w in (text or "").split()]
+
+    held = lambda item, text: any(words(text)[i : i + len(words(item))] == words(item) for i in range(len(words(text))))
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if len(words(item)) >= 4 and held(item, text)}
+    found = {(r.doc_id, r.item_id) for r in leaks.leaked_items(docs(texts), items_of(spark, items)).collect()}
+    assert found == expected == {(0, 0), (1, 0), (3, 1)}
