@@ -13,7 +13,7 @@ comparing only where a gram recurs.
    around it that can recur and have no gram of a smaller hash. A context that its own task has already met in an earlier text is
    settled there, so a passage that fills a third of all texts costs one row a task.
 3. Group the other contexts by gram and compare their windows exactly. Grams with very many
-   contexts would not fit in one task; their windows are grouped by 128-bit hashes instead.
+   contexts would not fit in one task; their windows are sorted by 128-bit hashes instead.
 
 Each step's rows come from the texts again, so a lost executor costs a rerun of
 its tasks and nothing else.
@@ -41,7 +41,7 @@ TOUCHED_BITS = 20
 NEIGHBOURS = 4
 SEEN_CONTEXTS = 1 << 17
 CROWD = 4096
-CROWD_BITS = 20
+CROWD_BITS = 24
 _LAST = (1 << 63) - 1
 _LEFT = np.uint64(0xA5A5A5A5A5A5A5A5)
 
@@ -216,12 +216,12 @@ def _crowd_rows(rule: Rule, marked, least: int) -> Callable:
     """How many recurring grams of the task begin with the same bits, where at least `least` do."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << CROWD_BITS, np.int64)
+        counts = np.zeros(1 << CROWD_BITS, np.int32)
         for _, part in symbols.slices(batches, "text"):
             chosen = chosen_grams(*rule.read(part), rule)
             np.add.at(counts, (chosen.code[_recurs(marked.value, chosen).any(axis=0)] >> np.uint64(64 - CROWD_BITS)).astype(np.int64), 1)
         cells = np.flatnonzero(counts >= least)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells].astype(np.int64))], ["cell", "n"])
 
     return rows
 
@@ -366,20 +366,56 @@ def _window_rows(rule: Rule, kind: np.dtype) -> Callable:
     return rows
 
 
+def _later_rows(within_text: bool) -> Callable:
+    """Windows that have an equal one before them, from windows sorted by hashes and place.
+
+    One key may go on from the sorted part before. Windows that might be its first keep
+    their hashes, and a last row without `at` tells where the part's last key began."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = key = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            place, text_key, at, begin, code, check = (batch.column(i).to_numpy() for i in range(6))
+            new = np.ones(len(code), bool)
+            new[1:] = (code[1:] != code[:-1]) | (check[1:] != check[:-1])
+            new[0] = key is None or key[:2] != (code[0], check[0])
+            start = np.maximum.accumulate(np.where(new, np.arange(len(code)), -1))
+            first_place, first_begin = (np.where(start < 0, key[i] if key else 0, x[start]) for i, x in ((2, place), (3, begin)))
+            key = code[-1], check[-1], first_place[-1], first_begin[-1]
+            head = head or (code[0], check[0])
+            later = place > first_place
+            if within_text:
+                later |= (place == first_place) & (begin > first_begin)
+            unsure = ~later & (code == head[0]) & (check == head[1])
+            keep = later | unsure
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[keep]) for x in (place, text_key, at, begin)), *(pa.array(x[keep], mask=later[keep]) for x in (code, check))], ["place", "text_key", "at", "begin", "code", "check"])
+        if key:
+            code, check, place, begin = (pa.array([x], pa.int64()) for x in key)
+            yield pa.RecordBatch.from_arrays([place, pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), begin, code, check], ["place", "text_key", "at", "begin", "code", "check"])
+
+    return rows
+
+
 def _crowd_spans(contexts: DataFrame, rule: Rule, kind: np.dtype) -> DataFrame:
-    """Spans of contexts too many to compare in one task: the first place of each window is
-    found by its hashes, with one row per window and task in the shuffle. The few windows that
-    occur more than CROWD times are looked up in every task, so their rows never meet in one."""
+    """Spans of contexts too many to compare in one task. Their windows are sorted over all
+    tasks by hashes and place, so a window is a repeat if one of the same hashes stands before
+    it. A window that fills many tasks is split like any others."""
     contexts = checkpointed(contexts)
-    windows = contexts.where("context IS NOT NULL").mapInArrow(_window_rows(rule, kind), "place long, text_key int, at long, begin long, code long, check long")
-    when = F.struct("place", "begin") if rule.within_text else F.col("place")
-    keys = ["code", "check"]
-    firsts = checkpointed(windows.groupBy(*keys).agg(F.min(when).alias("first"), F.count("*").alias("n")).where("n > 1"))
-    looked_up = windows.join(F.broadcast(firsts.where(F.col("n") > CROWD)), keys, "left")
-    others = looked_up.where("n IS NULL").drop("first", "n").join(firsts.where(F.col("n") <= CROWD), keys)
-    again = looked_up.where("n IS NOT NULL").unionByName(others).where(F.col("first") < when)
-    spans = again.groupBy("place", "text_key", "at").agg(F.min("begin").alias("start"), (F.max("begin") + rule.window).alias("stop")).drop("at")
-    return spans.unionByName(contexts.where("context IS NULL").select(spans.columns))
+    columns = "place long, text_key int, at long, begin long, code long, check long"
+    windows = contexts.where("context IS NOT NULL").mapInArrow(_window_rows(rule, kind), columns)
+    order = ["code", "check", "place", *(["begin"] if rule.within_text else [])]
+    later = windows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_later_rows(rule.within_text), columns)
+    spans = checkpointed(later.groupBy("place", "text_key", "at", "code", "check").agg(F.min("begin").alias("start"), (F.max("begin") + rule.window).alias("stop")))
+    unsure, began = spans.where("code IS NOT NULL AND at IS NOT NULL").alias("own"), spans.where("at IS NULL").alias("began")
+    before = F.col("began.place") < F.col("own.place")
+    if rule.within_text:
+        before |= (F.col("began.place") == F.col("own.place")) & (F.col("began.start") < F.col("own.start"))
+    same = (F.col("own.code") == F.col("began.code")) & (F.col("own.check") == F.col("began.check"))
+    columns = ["place", "text_key", "start", "stop"]
+    found = spans.where("code IS NULL").select(columns).unionByName(unsure.join(began, same & before, "left_semi").select(columns))
+    return found.unionByName(contexts.where("context IS NULL").select(columns))
 
 
 def repeated_spans(texts: DataFrame, rule: Rule, kind: type) -> DataFrame:

@@ -84,6 +84,14 @@ def test_common_grams_are_not_compared_in_one_task(spark, docs, folder_of, monke
     assert [most.value for most in largest] == [0]
 
 
+@pytest.mark.parametrize("query, plain", [(byte_repeats.remove_repeated_bytes, plain_bytes), (word_repeats.remove_repeated_passages, plain_words)])
+def test_a_window_may_fill_many_tasks(spark, docs, folder_of, monkeypatch, query, plain):
+    monkeypatch.setattr(repeats, "CROWD", 6)
+    passage = " ".join(f"part{i}" for i in range(22))
+    texts = [f"{i * 7919} {passage} {i * 104729}" for i in range(400)] + [f"{i} " + "w " * 60 + str(i) for i in range(40)]
+    assert {r[0]: tuple(r[1:]) for r in query(spark, folder_of(docs(texts).repartition(4))).collect()} == plain(texts)
+
+
 def test_repeated_ids_and_no_rows(spark, docs, folder_of):
     text = " ".join(f"w{i}" for i in range(40))
     rows = byte_repeats.remove_repeated_bytes(spark, folder_of(docs([text, text, text, None], ids=[4, 4, None, None]))).collect()
