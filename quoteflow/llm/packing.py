@@ -2,15 +2,16 @@
 
 Only the histogram of piece lengths, at most one row for each length, reaches the driver.
 There the configuration linear program is solved approximately: its columns are ways to
-fill a sequence, its prices follow multiplicative weights that rise for lengths behind
-their share, and a knapsack table over all capacities prices the best filling around
-every length at once. Copies of columns are rounded to whole sequences as they are taken;
-what is left goes where it fits best, in groups of equal sequences. Documents of a length
-are then numbered in parallel and find their place by number.
+fill a sequence, its prices follow multiplicative weights that fall for lengths covered
+beyond their share, and a knapsack table over all capacities prices the best filling around
+every length at once. The fractional copies of the columns are then rounded; what is left
+goes where it fits best, in groups of equal sequences. Documents of a length are numbered in
+parallel and find their place by number.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -27,7 +28,8 @@ from quoteflow.llm.storage import checkpointed
 
 SEQUENCE = 4096
 END_ID = 1
-ROUNDS = 24
+ROUNDS = 4
+LEAST_WORTH = 1 - 1 / 256
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -64,36 +66,58 @@ def _best_fillings(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return best, take
 
 
-def fill_sequences(counts: dict[int, int], sequence: int = SEQUENCE, rounds: int = ROUNDS) -> list[tuple[int, tuple[int, ...]]]:
-    """Ways to fill sequences as (copies, lengths), which together hold `counts[length]`
-    pieces of each length. The work depends on the lengths there are, not on the counts."""
-    left = np.zeros(sequence + 1, np.int64)
-    for length, count in counts.items():
-        left[length] = count
-    total, filled = np.maximum(left, 1), []
-    weights = 1 + np.arange(sequence + 1) / (8 * sequence)
-    for turn in range(rounds):
-        prices = np.where(left > 0, weights * np.arange(sequence + 1), 0)[1:]
-        if not prices.any():
-            break
-        take = _best_fillings(prices)[1]
-        for length in np.flatnonzero(left)[::-1].tolist():
-            if not left[length]:
+def _fractional(left: np.ndarray, rounds: int) -> dict[tuple[int, ...], tuple[float, float]]:
+    """Columns that together cover all pieces, with what each is worth by the last prices
+    that it was taken at (1: no column is worth more) and its fractional number of copies.
+
+    Each round asks for the next equal share of every length. Lengths that are behind get a
+    column around them; the prices of lengths that others have covered beyond it fall."""
+    sequence = len(left) - 1
+    sizes, lengths = np.arange(len(left)), np.flatnonzero(left)[::-1].tolist()
+    need, covered = np.maximum(left, 1), np.zeros(len(left))
+    weights = 1 + sizes / (8 * sequence)
+    columns: dict[tuple[int, ...], tuple[float, float]] = {}
+    for turn in range(1, rounds + 1):
+        prices = np.where(left > 0, sizes * weights, 0)
+        best, take = _best_fillings(prices[1:])
+        for length in lengths:
+            behind = left[length] * turn / rounds - covered[length]
+            if behind <= 1e-9:
                 continue
             column, room = [length], sequence - length
             while take[room]:
                 column.append(int(take[room]))
                 room -= column[-1]
             uses = Counter(column)
-            most = min(int(left[x]) // n for x, n in uses.items())
-            copies = min(most, max(1, int(left[length]) // (rounds - turn)))
-            if copies and room <= sequence // 256:
-                filled.append((copies, tuple(column)))
+            copies = behind / uses[length]
+            for x, n in uses.items():
+                covered[x] += n * copies
+            key = tuple(sorted(column, reverse=True))
+            columns[key] = (prices[length] + best[sequence - length]) / best[sequence], columns.get(key, (0, 0.0))[1] + copies
+        weights *= np.exp(-0.1 * np.clip(covered / need - turn / rounds, -1, 1))
+    return columns
+
+
+def fill_sequences(counts: dict[int, int], sequence: int = SEQUENCE, rounds: int = ROUNDS) -> list[tuple[int, tuple[int, ...]]]:
+    """Ways to fill sequences as (copies, lengths), which together hold `counts[length]`
+    pieces of each length. The work depends on the lengths there are, not on the counts.
+
+    The fractional solution is rounded down first. What is left is solved again and rounded
+    up, as far as there are pieces. Best fit places the rest, or all if that takes fewer."""
+    left = np.zeros(sequence + 1, np.int64)
+    for length, count in counts.items():
+        left[length] = count
+    plain, filled = _best_fit(left, sequence), []
+    for rounded in (math.floor, math.ceil):
+        columns = _fractional(left, rounds) if left.any() else {}
+        for column, (worth, copies) in sorted(columns.items(), key=lambda x: (-round(x[1][0], 3), -x[1][1])):
+            uses = Counter(column)
+            whole = min(rounded(copies), *(int(left[x]) // n for x, n in uses.items()))
+            if whole and worth > LEAST_WORTH:
+                filled.append((whole, column))
                 for x, n in uses.items():
-                    left[x] -= n * copies
-        behind = left / total
-        weights *= np.exp(0.1 * (behind - behind[left > 0].mean() if (left > 0).any() else 0))
-    return filled + _best_fit(left, sequence)
+                    left[x] -= n * whole
+    return min(filled + _best_fit(left, sequence), plain, key=lambda ways: sum(copies for copies, _ in ways))
 
 
 def _best_fit(left: np.ndarray, sequence: int) -> list[tuple[int, tuple[int, ...]]]:

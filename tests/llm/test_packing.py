@@ -44,6 +44,38 @@ def test_filled_sequences_hold_each_piece_once():
         assert sum(copies for copies, _ in filled) <= 1.01 * least + 1
 
 
+def fewest(pieces, room):
+    """The fewest sequences of `room` tokens, by trying every place for each piece."""
+    best = len(pieces)
+
+    def place(i, free):
+        nonlocal best
+        if len(free) >= best:
+            return
+        if i == len(pieces):
+            best = len(free)
+            return
+        for k in {x: k for k, x in enumerate(free) if x >= pieces[i]}.values():
+            place(i + 1, [*free[:k], free[k] - pieces[i], *free[k + 1 :]])
+        place(i + 1, [*free, room - pieces[i]])
+
+    place(0, [])
+    return best
+
+
+def test_small_cases_take_the_fewest_sequences():
+    draw = random.Random(5)
+    for _ in range(150):
+        pieces = sorted((draw.randrange(1, 41) for _ in range(draw.randrange(1, 10))), reverse=True)
+        filled = packing.fill_sequences(dict(Counter(pieces)), 40)
+        assert sum(copies for copies, _ in filled) == fewest(pieces, 40), pieces
+
+
+def test_wide_columns_are_used_where_no_narrow_ones_exist():
+    filled = packing.fill_sequences({2080: 600, 1100: 600, 1060: 600, 930: 1200})
+    assert sum(copies for copies, _ in filled) == 900
+
+
 def test_rows_are_whole_and_gapless(spark, docs, folder_of):
     texts = [*ODD, "word " * 9000, "same text", "same text"]
     ids = [*range(len(texts) - 1), len(texts) - 2]
