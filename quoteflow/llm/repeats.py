@@ -118,21 +118,26 @@ def chosen_grams(codes: np.ndarray, bounds: np.ndarray, rule: Rule) -> Grams:
     return Grams(at, grams[at], low, high, np.stack([left, right]) >> np.uint64(64 - CODE_BITS))
 
 
+def _packed(codes: np.ndarray) -> pa.RecordBatch:
+    """Hashes dealt into parts by their first bits and packed: four bytes hold the other
+    bits. A hash that recurs among them is there twice, never more."""
+    codes = np.sort(codes, axis=None)
+    new = np.ones(len(codes), bool)
+    new[2:] = codes[2:] != codes[:-2]
+    codes = codes[new & (codes > 0)]
+    cuts = np.searchsorted(codes, np.arange((1 << PART_BITS) + 1, dtype=np.uint64) << np.uint64(REST_BITS))
+    filled = np.flatnonzero(np.diff(cuts))
+    packed = (codes & np.uint64((1 << REST_BITS) - 1)).astype("<u4").tobytes()
+    parts = [packed[4 * a : 4 * b] for a, b in zip(cuts[filled].tolist(), cuts[filled + 1].tolist())]
+    return pa.RecordBatch.from_arrays([pa.array(filled), pa.array(parts, pa.binary())], ["part", "codes"])
+
+
 def _gram_rows(rule: Rule) -> Callable:
-    """The hashes of a run of texts, dealt into parts by their first bits and packed: four
-    bytes hold the other bits. A hash that recurs in the run is there twice, never more."""
+    """The packed hashes of the grams' extensions in each run of texts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in symbols.slices(batches, "text"):
-            sides = np.sort(chosen_grams(*rule.read(part), rule).sides, axis=None)
-            new = np.ones(len(sides), bool)
-            new[2:] = sides[2:] != sides[:-2]
-            sides = sides[new & (sides > 0)]
-            cuts = np.searchsorted(sides, np.arange((1 << PART_BITS) + 1, dtype=np.uint64) << np.uint64(REST_BITS))
-            filled = np.flatnonzero(np.diff(cuts))
-            packed = (sides & np.uint64((1 << REST_BITS) - 1)).astype("<u4").tobytes()
-            codes = [packed[4 * a : 4 * b] for a, b in zip(cuts[filled].tolist(), cuts[filled + 1].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(codes, pa.binary())], ["part", "codes"])
+            yield _packed(chosen_grams(*rule.read(part), rule).sides)
 
     return rows
 
@@ -172,9 +177,8 @@ def _recurring_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield finished()
 
 
-def recurring(texts: DataFrame, rule: Rule) -> np.ndarray:
-    """A bitmap over beginnings of gram hashes in which every gram that occurs twice is marked."""
-    packed = texts.select("text").mapInArrow(_gram_rows(rule), "part long, codes binary")
+def recurring(packed: DataFrame) -> np.ndarray:
+    """A bitmap over beginnings of packed hashes in which every hash that occurs twice is marked."""
     parts = packed.repartition("part").sortWithinPartitions("part").mapInArrow(_recurring_bits, "part long, bits binary").toArrow()
     marked = np.zeros((1 << PART_BITS, 1 << (BITMAP_BITS - PART_BITS - 6)), np.uint64)
     for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
@@ -201,7 +205,9 @@ def _recurs(marked: np.ndarray, grams: Grams) -> np.ndarray:
     return is_set(marked, grams.sides >> np.uint64(CODE_BITS - BITMAP_BITS)) & (grams.sides > 0)
 
 
+_PACKED = "part long, codes binary"
 _OPEN = "gram long, place long, text_key int, at long, before int, context binary, start long, stop long"
+_WINDOW_NAMES = ["place", "text_key", "at", "start", "stop", "code", "check"]
 _NAMES = ["gram", "place", "text_key", "at", "before", "context", "start", "stop"]
 
 
@@ -347,21 +353,62 @@ def _span_rows(rule: Rule, kind: np.dtype) -> Callable:
     return rows
 
 
-def _window_rows(rule: Rule, kind: np.dtype) -> Callable:
-    """Every window of each context with two hashes of its symbols."""
+class Windows(NamedTuple):
+    """Windows of contexts: the row that each comes from, where it begins after the
+    context's first symbol, and two hashes of its symbols."""
+
+    owner: np.ndarray
+    offset: np.ndarray
+    code: np.ndarray
+    check: np.ndarray
+
+
+def _windows(context: pa.Array, rule: Rule, kind: np.dtype) -> Windows:
+    codes = np.frombuffer(b"".join(context.to_pylist()), kind).astype(np.uint64)
+    length = pc.binary_length(context).to_numpy().astype(np.int64) // kind.itemsize
+    count = length - rule.window + 1
+    owner = np.repeat(np.arange(len(length)), count)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    first = (np.cumsum(length) - length)[owner] + offset
+    hashes = [symbols.gram_codes(symbols.prefix_sums(symbols.mixed(codes + np.uint64(salt))), rule.window)[first] if len(first) else np.zeros(0, np.uint64) for salt in (1, 1 << 40)]
+    return Windows(owner, offset, *hashes)
+
+
+def _packed_windows(rule: Rule, kind: np.dtype) -> Callable:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed(_windows(batch.column(0), rule, kind).code >> np.uint64(64 - CODE_BITS))
+
+    return rows
+
+
+def _window_rows(rule: Rule, kind: np.dtype, marked) -> Callable:
+    """The windows that can recur and have no equal one before them in their batch. For each
+    context, a row without hashes spans the windows that do have one."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            context = batch.column(batch.schema.get_field_index("context"))
-            codes = np.frombuffer(b"".join(context.to_pylist()), kind).astype(np.uint64)
-            length = pc.binary_length(context).to_numpy().astype(np.int64) // kind.itemsize
-            windows = length - rule.window + 1
-            owner = np.repeat(np.arange(len(length)), windows)
-            offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-            first = (np.cumsum(length) - length)[owner] + offset
-            hashes = [symbols.gram_codes(symbols.prefix_sums(symbols.mixed(codes + np.uint64(salt))), rule.window)[first] if len(first) else np.zeros(0, np.uint64) for salt in (1, 1 << 40)]
-            place, text_key, at, before = (batch.column(batch.schema.get_field_index(x)).to_numpy()[owner] for x in ("place", "text_key", "at", "before"))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (place, text_key, at, at - before + offset, *(h.view(np.int64) for h in hashes))], ["place", "text_key", "at", "begin", "code", "check"])
+            found = _windows(batch.column(4), rule, kind)
+            twice = is_set(marked.value, found.code >> np.uint64(64 - BITMAP_BITS)) | (found.code >> np.uint64(64 - CODE_BITS) == 0)
+            owner, offset, code, check = (x[twice] for x in found)
+            place, text_key, at, before = (batch.column(i).to_numpy() for i in range(4))
+            begin = (at - before)[owner] + offset
+            order = np.lexsort((begin, place[owner], check, code))
+            owner, begin, code, check = owner[order], begin[order], code[order], check[order]
+            new = np.ones(len(code), bool)
+            new[1:] = (code[1:] != code[:-1]) | (check[1:] != check[:-1])
+            first = np.maximum.accumulate(np.where(new, np.arange(len(code)), 0))
+            later = place[owner] > place[owner[first]]
+            if rule.within_text:
+                later |= (place[owner] == place[owner[first]]) & (begin > begin[first])
+            low, high = np.full(len(at), _LAST), np.full(len(at), -1)
+            np.minimum.at(low, owner[later], begin[later])
+            np.maximum.at(high, owner[later], begin[later])
+            done, left = np.flatnonzero(high >= 0), owner[~later]
+            spans = [*(x[done] for x in (place, text_key, at, low)), high[done] + rule.window]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, spans), *[pa.nulls(len(done), pa.int64())] * 2], _WINDOW_NAMES)
+            ends = begin[~later] + rule.window
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (place[left], text_key[left], at[left], begin[~later], ends, code[~later].view(np.int64), check[~later].view(np.int64))], _WINDOW_NAMES)
 
     return rows
 
@@ -399,12 +446,17 @@ def _later_rows(within_text: bool) -> Callable:
 
 
 def _crowd_spans(contexts: DataFrame, rule: Rule, kind: np.dtype) -> DataFrame:
-    """Spans of contexts too many to compare in one task. Their windows are sorted over all
-    tasks by hashes and place, so a window is a repeat if one of the same hashes stands before
-    it. A window that fills many tasks is split like any others."""
+    """Spans of contexts too many to compare in one task.
+
+    Most of their windows are unique, or have an equal one before them in their own batch.
+    The others are sorted over all tasks by hashes and place, so a window is a repeat if one
+    of the same hashes stands before it. A window that fills many tasks is split like any."""
     contexts = checkpointed(contexts)
+    unsettled = contexts.where("context IS NOT NULL")
+    marked = contexts.sparkSession.sparkContext.broadcast(recurring(unsettled.select("context").mapInArrow(_packed_windows(rule, kind), _PACKED)))
+    met = checkpointed(unsettled.select("place", "text_key", "at", "before", "context").mapInArrow(_window_rows(rule, kind, marked), "place long, text_key int, at long, start long, stop long, code long, check long"))
     columns = "place long, text_key int, at long, begin long, code long, check long"
-    windows = contexts.where("context IS NOT NULL").mapInArrow(_window_rows(rule, kind), columns)
+    windows = met.where("code IS NOT NULL").select("place", "text_key", "at", F.col("start").alias("begin"), "code", "check")
     order = ["code", "check", "place", *(["begin"] if rule.within_text else [])]
     later = windows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_later_rows(rule.within_text), columns)
     spans = checkpointed(later.groupBy("place", "text_key", "at", "code", "check").agg(F.min("begin").alias("start"), (F.max("begin") + rule.window).alias("stop")))
@@ -415,13 +467,13 @@ def _crowd_spans(contexts: DataFrame, rule: Rule, kind: np.dtype) -> DataFrame:
     same = (F.col("own.code") == F.col("began.code")) & (F.col("own.check") == F.col("began.check"))
     columns = ["place", "text_key", "start", "stop"]
     found = spans.where("code IS NULL").select(columns).unionByName(unsure.join(began, same & before, "left_semi").select(columns))
-    return found.unionByName(contexts.where("context IS NULL").select(columns))
+    return found.unionByName(met.where("code IS NULL").select(columns)).unionByName(contexts.where("context IS NULL").select(columns))
 
 
 def repeated_spans(texts: DataFrame, rule: Rule, kind: type) -> DataFrame:
     """Spans of symbols covered by windows that also start earlier: place, text_key,
     start, stop. Spans of one text may touch or overlap. `texts` comes from `with_keys`."""
-    marked = texts.sparkSession.sparkContext.broadcast(recurring(texts, rule))
+    marked = texts.sparkSession.sparkContext.broadcast(recurring(texts.select("text").mapInArrow(_gram_rows(rule), _PACKED)))
     crowds = crowded(texts, rule, marked)
     contexts = lambda of_crowds: texts.select("text", "place", "text_key").mapInArrow(_context_rows(rule, marked, crowds, of_crowds), _OPEN)
     spans = contexts(False).repartition("gram").sortWithinPartitions("gram", "place", "at").mapInArrow(_span_rows(rule, np.dtype(kind)), "place long, text_key int, start long, stop long")
