@@ -24,6 +24,7 @@ from quoteflow.operators.requests import route_requests
 from quoteflow.operators.windows import parse_quotes
 from quoteflow.schemas import ASSET, CLOSE, DATE, OPEN, PREDICTED, VOLUME
 from quoteflow.session import with_trigger
+from quoteflow.sources import fs
 from quoteflow.sources.topics import Topic
 
 SCORED_TICK_COLUMNS = ["offset", DATE, ASSET, OPEN, CLOSE, VOLUME, PREDICTED]
@@ -81,14 +82,15 @@ class RequestBatch:
 def start_request_scoring(spark: SparkSession, requests_path: str, out: str, checkpoint: str, model: LinearModel,
                           topic: Topic, files: str | None = None, max_files: int | None = None,
                           trigger: str | None = "availableNow", batch_function=None) -> StreamingQuery:
-    """Validate, score and route requests landing under ``requests_path`` as a stream."""
+    """Validate, score and route requests landing under ``requests_path`` as a stream.
+
+    ``files`` names those to read there by a glob: files, or folders of part files.
+    """
     allow_duplicate_keys(spark)
     reader = spark.readStream.schema("request_id bigint, received_at timestamp, body string")
-    if files:
-        reader = reader.option("pathGlobFilter", files)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    requests = reader.parquet(requests_path)
+    requests = reader.parquet(fs.entries_like(requests_path, files) if files else requests_path)
     writer = requests.writeStream.foreachBatch(batch_function or RequestBatch(model, out, topic)).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 

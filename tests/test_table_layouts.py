@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quoteflow.plans import stream_jobs
+from quoteflow.plans import requests_jobs, stream_jobs
 
 ASSETS = ["A", "B", "A", "A"]
 
@@ -27,3 +27,9 @@ def tables(spark, scratch):
 
 def test_running_mean(spark, tables):
     assert sorted(map(tuple, stream_jobs.running_mean_close(spark, tables).collect())) == [("A", 3, 5 / 3), ("B", 1, 1.0)]
+
+
+def test_scored_requests(spark, tables):
+    scored = stream_jobs.score_request_stream(spark, tables)
+    assert scored.count() == len(ASSETS)
+    assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, requests_jobs.score_publish(spark, tables).collect()))
