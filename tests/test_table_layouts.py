@@ -29,6 +29,11 @@ def test_running_mean(spark, tables):
     assert sorted(map(tuple, stream_jobs.running_mean_close(spark, tables).collect())) == [("A", 3, 5 / 3), ("B", 1, 1.0)]
 
 
+def test_scored_ticks(spark, tables):
+    scored = stream_jobs.score_tick_stream(spark, tables).select("offset", "Predicted_PrixCloture")
+    assert sorted(map(tuple, scored.collect())) == [(0, 50.0), (1, 55.0), (2, 60.0), (3, 65.0)]
+
+
 def test_scored_requests(spark, tables):
     scored = stream_jobs.score_request_stream(spark, tables)
     assert scored.count() == len(ASSETS)
