@@ -8,6 +8,7 @@ such as " Bitcoin". Strings holding commas or quotes are quoted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that keep every cell as it is.
@@ -20,12 +21,26 @@ CSV_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "fa
 ROUND_TRIP_NULL = "\u0000"
 
 
+def _has_split_rows(spark: SparkSession, path: str, **options: str) -> bool:
+    """True if a row of the CSV files may be more than one line: a line ends within quotes, has a
+    carriage return or is blank."""
+    value = F.col("value")
+    unescaped = F.regexp_replace(value, r"\\.", "")
+    quotes = F.length(unescaped) - F.length(F.replace(unescaped, F.lit('"')))
+    split = (quotes % 2 == 1) | value.contains("\r") | ~value.rlike(r"[^\x00-\x20]")
+    lines = spark.read.options(**options).option("lineSep", "\n").text(path)
+    return bool(lines.agg(F.bool_or(split)).first()[0])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False, **options: str) -> DataFrame:
     """CSV written by these sinks, read back with ``schema``: cells untrimmed, "" kept apart from null,
-    line breaks inside quotes kept."""
+    line breaks inside quotes kept.
+
+    A file is read by many tasks, unless cells with line breaks make it impossible to tell where a row begins."""
+    split_rows = _has_split_rows(spark, path, **options)
     reader = (
         spark.read.schema(schema).options(**CSV_EXACT).option("header", str(header).lower())
-        .option("nullValue", ROUND_TRIP_NULL).option("multiLine", "true")
+        .option("nullValue", ROUND_TRIP_NULL).option("multiLine", str(split_rows).lower())
     )
     return reader.options(**options).csv(path)
 

@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quoteflow.operators import cleaning, ranking, reports
 from quoteflow.plans.daily import write_reports
 from quoteflow.schemas import QUOTE
+from quoteflow.session import with_settings
+from quoteflow.sinks import files
 
 NAN = float("nan")
 D1, D2, D3 = dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)
@@ -107,3 +110,15 @@ def test_cleaning_report(spark):
     aaa = report["AAA"]
     assert (aaa.rows_in, aaa.distinct_rows, aaa.repeats, aaa.incomplete, aaa.kept) == (4, 3, 1, 1, 2)
     assert report["CCC"].kept == 0
+
+
+@pytest.mark.parametrize("breaks", ["", "\n", "\r", "\r\n"])
+def test_exported_file_is_read_by_many_tasks_unless_cells_break_lines(spark, scratch, breaks):
+    # Made-up names with characters that CSV has to quote or escape.
+    names = ["a,b", 'say "x"', "back\\slash", 'end\\', '\\"', " padded ", "", f"two{breaks}lines"]
+    rows = [(dt.date(2025, 1, 1) + dt.timedelta(days=n % 700), names[n % len(names)], 1.0, n / 7, float(n)) for n in range(4000)]
+    files.single_file_export(spark.createDataFrame(rows, QUOTE), f"{scratch}/one")
+    own = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"})
+    back = files.read_csv(own, f"{scratch}/one", QUOTE)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    assert (back.rdd.getNumPartitions() > 1) == (not breaks)
