@@ -60,7 +60,8 @@ def single_file_export(df: DataFrame, path: str, files: int | None = 1, header:
 
     ``repartition(files)`` keeps the upstream work parallel and only the
     final write narrow (``coalesce`` would pull the whole computation into
-    ``files`` tasks). ``files=None`` keeps the write parallel.
+    ``files`` tasks). ``files=None`` keeps the write parallel. Rows are
+    sorted before, as alike neighbours take less room on the way there.
     """
-    out = df if files is None else df.repartition(files)
+    out = df if files is None else df.sortWithinPartitions(*sorted(df.columns)).repartition(files)
     out.write.mode("overwrite").options(**CSV_EXACT).option("header", str(header).lower()).csv(path)
