@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.schemas import CLOSE, PREDICTED, VOLUME
+from quoteflow.sources.tables import one_row
 
 # The slope and intercept of the training recipe: close = 50 + 0.05 * volume.
 RECIPE_SLOPE = 0.05
@@ -76,12 +77,12 @@ class LinearModel:
     def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
         """Write the model under ``path``; an existing model there is replaced only with ``overwrite``."""
         base = path.rstrip("/")
-        coefficients = spark.createDataFrame(
-            [(self.slope, self.intercept, self.feature, self.label)],
+        coefficients = one_row(
+            spark, (self.slope, self.intercept, self.feature, self.label),
             "slope double, intercept double, feature string, label string",
         )
         mode = "overwrite" if overwrite else "errorifexists"
-        coefficients.coalesce(1).write.mode(mode).parquet(f"{base}/coefficients")
+        coefficients.write.mode(mode).parquet(f"{base}/coefficients")
         if self.pipeline is not None:
             writer = self.pipeline.write()
             (writer.overwrite() if overwrite else writer).save(f"{base}/pipeline")

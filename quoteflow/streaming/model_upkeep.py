@@ -19,8 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.model.linear import LinearModel
 from quoteflow.schemas import CLOSE, QUOTE, VOLUME
+from quoteflow.session import run_together
 from quoteflow.sources import fs
 from quoteflow.sources.batch_state import BatchState
+from quoteflow.sources.tables import one_row
 
 HISTORY = "run_at timestamp, new_rows bigint, total_rows bigint, slope double, intercept double, mse_before double"
 
@@ -89,12 +91,15 @@ class ModelUpkeep:
             n, F.avg(x), F.avg(y), n * F.var_pop(x), n * F.covar_pop(x, y), F.min(x), F.max(x), error
         ).first()
         total = known.merged(Moments(*new))
-        self.moments.write(spark.createDataFrame([tuple(total)], MOMENTS), batch_id)
         model = total.model()
-        if model:
-            model.save(spark, f"{self.out}/models/{batch_id}", overwrite=True)
         line = (model.slope, model.intercept) if model else (None, None)
-        self.history.write(spark.createDataFrame([(at, new[0], total.rows, *line, mse)], HISTORY), batch_id)
+        steps = [
+            lambda: self.moments.write(one_row(spark, total, MOMENTS), batch_id),
+            lambda: self.history.write(one_row(spark, (at, new[0], total.rows, *line, mse), HISTORY), batch_id),
+        ]
+        if model:
+            steps.append(lambda: model.save(spark, f"{self.out}/models/{batch_id}", overwrite=True))
+        run_together(spark, *steps)
 
 
 def start_model_upkeep(spark: SparkSession, watched: str, out: str, checkpoint: str, run_at: dt.datetime | None = None,
