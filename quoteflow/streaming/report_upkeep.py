@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow.operators.cleaning import clean_quotes
 from quoteflow.operators.ranking import daily_top_k
 from quoteflow.schemas import ASSET, CLOSE, DATE, MEAN_CLOSE, QUOTE, QUOTE_COLUMNS
+from quoteflow.session import run_together
 from quoteflow.sinks.files import csv_sink, parquet_sink, read_csv
 from quoteflow.sources import fs
 from quoteflow.sources.batch_state import BatchState
@@ -54,12 +55,11 @@ class ReportUpkeep:
         since = [b for b in kept if not merged or b > merged[-1]]
         return self.rows.read(spark, merged + since), self.rows.read(spark, since)
 
-    def _new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _new_rows(self, batch: DataFrame, batch_id: int, days: list) -> DataFrame:
         """The batch's clean rows that no earlier batch had, stored."""
         spark = batch.sparkSession
         known, since = self._known_rows(spark, batch_id)
         # Kept files hold few days each, so this filter skips most of them.
-        days = [row[0] for row in batch.select(DATE).distinct().collect()]
         new = clean_quotes(batch.select(*QUOTE_COLUMNS)).join(known.where(F.col(DATE).isin(days)), QUOTE_COLUMNS, "left_anti")
         if not self._merges(batch_id):
             return self.rows.write(new, batch_id)
@@ -69,19 +69,25 @@ class ReportUpkeep:
         return spark.read.parquet(self.rows.folder(batch_id)).where("_new").drop("_new")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        days = [row[0] for row in batch.select(DATE).distinct().collect()]
+        if not days:
             return
-        spark = batch.sparkSession
-        new = self._new_rows(batch, batch_id)
+        new = self._new_rows(batch, batch_id, days)
+        run_together(batch.sparkSession, lambda: self._replace_means(new, batch_id), lambda: self._replace_leaders(new, batch_id))
+
+    def _replace_means(self, new: DataFrame, batch_id: int) -> None:
+        spark = new.sparkSession
         added = new.groupBy(ASSET).agg(F.count(F.lit(1)).alias("clean_rows"), F.sum(CLOSE).alias("total"))
         sums = self.sums.before(spark, batch_id).unionByName(added).groupBy(ASSET).agg(
             F.sum("clean_rows").alias("clean_rows"), F.sum("total").alias("total")
         )
         sums = self.sums.write(sums, batch_id)
-        competing = self.leaders.before(spark, batch_id).unionByName(new)
-        leaders = self.leaders.write(daily_top_k(competing, 1).select(*QUOTE_COLUMNS), batch_id)
         mean = (F.col("total") / F.col("clean_rows")).alias(MEAN_CLOSE)
         csv_sink(sums.select(ASSET, "clean_rows", mean), f"{self.out}/avg_cloture")
+
+    def _replace_leaders(self, new: DataFrame, batch_id: int) -> None:
+        competing = self.leaders.before(new.sparkSession, batch_id).unionByName(new)
+        leaders = self.leaders.write(daily_top_k(competing, 1).select(*QUOTE_COLUMNS), batch_id)
         parquet_sink(leaders, f"{self.out}/vol_max")
 
 
