@@ -13,7 +13,9 @@ comparing only where a gram recurs.
    around it that can recur and have no gram of a smaller hash. A context that its own task has already met in an earlier text is
    settled there, so a passage that fills a third of all texts costs one row a task.
 3. Group the other contexts by gram and compare their windows exactly. Grams with very many
-   contexts would not fit in one task; their windows are sorted by 128-bit hashes instead.
+   contexts would not fit in one task, so those contexts are cut in two and grouped by the
+   half-extended gram that all windows of a half hold. Only where that is very common too,
+   windows are sorted by 128-bit hashes instead.
 
 Each step's rows come from the texts again, so a lost executor costs a rerun of
 its tasks and nothing else.
@@ -218,14 +220,22 @@ def _merged(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _cells(codes: np.ndarray, bits: int) -> np.ndarray:
+    """The beginnings by which hashes of so many bits are counted."""
+    return (codes >> np.uint64(bits - CROWD_BITS)).astype(np.int64)
+
+
 def _crowd_rows(rule: Rule, marked, least: int) -> Callable:
-    """How many recurring grams of the task begin with the same bits, where at least `least` do."""
+    """How many recurring grams and extended grams of the task begin with the same bits, where
+    at least `least` do."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CROWD_BITS, np.int32)
         for _, part in symbols.slices(batches, "text"):
             chosen = chosen_grams(*rule.read(part), rule)
-            np.add.at(counts, (chosen.code[_recurs(marked.value, chosen).any(axis=0)] >> np.uint64(64 - CROWD_BITS)).astype(np.int64), 1)
+            sides = _recurs(marked.value, chosen)
+            for cell in _cells(chosen.code[sides.any(axis=0)], 64), _cells(chosen.sides[sides], CODE_BITS):
+                np.add.at(counts, cell, 1)
         cells = np.flatnonzero(counts >= least)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells].astype(np.int64))], ["cell", "n"])
 
@@ -233,32 +243,58 @@ def _crowd_rows(rule: Rule, marked, least: int) -> Callable:
 
 
 def crowded(texts: DataFrame, rule: Rule, marked) -> np.ndarray:
-    """The sorted beginnings of grams that have more than CROWD contexts. Either way of
-    comparing gives the same result, so tasks leave out their small counts."""
+    """The sorted beginnings of grams and extended grams that have more than CROWD contexts.
+    Each way of comparing gives the same result, so tasks leave out their small counts."""
     counts = texts.select("text").mapInArrow(_crowd_rows(rule, marked, max(1, CROWD >> 9)), "cell long, n long")
     return np.sort(counts.groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") > CROWD).toArrow()["cell"].to_numpy())
 
 
+class Places(NamedTuple):
+    """Contexts to compare: the gram's place in the symbols, the hash to group by, and where
+    the context begins and ends."""
+
+    at: np.ndarray
+    key: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def _places(rule: Rule, chosen: Grams, sides: np.ndarray, crowds: np.ndarray, of_crowds: bool) -> Places:
+    """Contexts that are too many for one task, or those that aren't.
+
+    A window that reaches far to a side holds all of that side's extension, so it can't recur
+    unless that does. Each window is in one half of a context."""
+    far = rule.window - rule.gram
+    near = far - (far + 1) // 2
+    middle = chosen.at - (far + 1) // 2
+    common = np.isin(_cells(chosen.code, 64), crowds)
+    whole = sides.any(axis=0) & ~common & (not of_crowds)
+    left, right = sides & common & (np.isin(_cells(chosen.sides, CODE_BITS), crowds) == of_crowds)
+    found = [
+        (whole, chosen.code >> np.uint64(64 - CODE_BITS), chosen.at - np.where(sides[0], far, near), chosen.at + rule.gram + np.where(sides[1], far, near)),
+        (left, chosen.sides[0], chosen.at - far, middle + rule.window),
+        (right, chosen.sides[1], middle + 1, chosen.at + rule.window),
+    ]
+    parts = []
+    for keep, key, low, high in found:
+        low, high = np.maximum(low, chosen.low), np.minimum(high, chosen.high)
+        keep = keep & (high - low >= rule.window)
+        parts.append((chosen.at[keep], key[keep], low[keep], high[keep]))
+    places = Places(*map(np.concatenate, zip(*parts)))
+    order = np.argsort(places.at, kind="stable")
+    return Places(*(x[order] for x in places))
+
+
 def _context_rows(rule: Rule, marked, crowds: np.ndarray, of_crowds: bool) -> Callable:
-    """Contexts of the grams that are crowded, or of those that aren't."""
+    """Contexts that are too many for one task, or those that aren't."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, tuple[int, int]] = {}
         for batch, part in symbols.slices(batches, "text"):
             codes, bounds = rule.read(part)
             chosen = chosen_grams(codes, bounds, rule)
-            sides = _recurs(marked.value, chosen)
-            # A window that reaches far to a side holds all of that side's extension, so it
-            # can't recur unless that does.
-            far = rule.window - rule.gram
-            near = far - (far + 1) // 2
-            row = np.searchsorted(bounds, chosen.at, "right") - 1
-            low = np.maximum(chosen.at - np.where(sides[0], far, near), chosen.low)
-            high = np.minimum(chosen.at + rule.gram + np.where(sides[1], far, near), chosen.high)
-            keep = sides.any(axis=0) & (high - low >= rule.window)
-            if len(crowds):
-                keep &= np.isin((chosen.code >> np.uint64(64 - CROWD_BITS)).astype(np.int64), crowds) == of_crowds
-            at, grams, row, low, high = chosen.at[keep], chosen.code[keep], row[keep], low[keep], high[keep]
+            at, keys, low, high = _places(rule, chosen, _recurs(marked.value, chosen), crowds, of_crowds)
+            row = np.searchsorted(bounds, at, "right") - 1
             place, text_key = batch.column("place").to_numpy()[row], batch.column("text_key").to_numpy()[row]
             raw, width = codes.tobytes(), codes.itemsize
             contexts = [raw[a:b] for a, b in zip((low * width).tolist(), (high * width).tolist())]
@@ -281,7 +317,7 @@ def _context_rows(rule: Rule, marked, crowds: np.ndarray, of_crowds: bool) -> Ca
                 yield pa.RecordBatch.from_arrays([pa.array(text_key[of].astype(np.int64)), pa.array(place[of]), pa.array(text_key[of]), pa.array(at_row[of]), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(start[head]), pa.array(stop[tail])], _NAMES)
             left = np.flatnonzero(~settled)
             n = len(left)
-            yield pa.RecordBatch.from_arrays([pa.array((grams[left] >> np.uint64(64 - CODE_BITS)).view(np.int64)), pa.array(place[left]), pa.array(text_key[left]), pa.array(at_row[left]), pa.array(before[left].astype(np.int32)), pa.array([contexts[i] for i in left.tolist()], pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], _NAMES)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[left].view(np.int64)), pa.array(place[left]), pa.array(text_key[left]), pa.array(at_row[left]), pa.array(before[left].astype(np.int32)), pa.array([contexts[i] for i in left.tolist()], pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], _NAMES)
 
     return rows
 
@@ -448,13 +484,15 @@ def _later_rows(within_text: bool) -> Callable:
 def _crowd_spans(contexts: DataFrame, rule: Rule, kind: np.dtype) -> DataFrame:
     """Spans of contexts too many to compare in one task.
 
-    Most of their windows are unique, or have an equal one before them in their own batch.
-    The others are sorted over all tasks by hashes and place, so a window is a repeat if one
+    Most of their windows are unique, or have an equal one before them in their own batch,
+    as contexts are sorted by what they hold. The others are sorted over all tasks by hashes and place, so a window is a repeat if one
     of the same hashes stands before it. A window that fills many tasks is split like any."""
     contexts = checkpointed(contexts)
     unsettled = contexts.where("context IS NOT NULL")
     marked = contexts.sparkSession.sparkContext.broadcast(recurring(unsettled.select("context").mapInArrow(_packed_windows(rule, kind), _PACKED)))
-    met = checkpointed(unsettled.select("place", "text_key", "at", "before", "context").mapInArrow(_window_rows(rule, kind, marked), "place long, text_key int, at long, start long, stop long, code long, check long"))
+    order = ["gram", "context", "place"]
+    alike = unsettled.repartitionByRange(*order).sortWithinPartitions(*order)
+    met = checkpointed(alike.select("place", "text_key", "at", "before", "context").mapInArrow(_window_rows(rule, kind, marked), "place long, text_key int, at long, start long, stop long, code long, check long"))
     columns = "place long, text_key int, at long, begin long, code long, check long"
     windows = met.where("code IS NOT NULL").select("place", "text_key", "at", F.col("start").alias("begin"), "code", "check")
     order = ["code", "check", "place", *(["begin"] if rule.within_text else [])]

@@ -92,6 +92,28 @@ def test_a_window_may_fill_many_tasks(spark, docs, folder_of, monkeypatch, query
     assert {r[0]: tuple(r[1:]) for r in query(spark, folder_of(docs(texts).repartition(4))).collect()} == plain(texts)
 
 
+def test_equal_contexts_are_settled_before_their_windows_are_sorted(spark, docs, folder_of, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 6)
+    made, later = spark.sparkContext.accumulator(0), repeats._later_rows
+
+    def counted(within_text):
+        rows = later(within_text)
+
+        def checked(batches):
+            for batch in rows(batches):
+                made.add(sum(at is not None for at in batch.column(2).to_pylist()))
+                yield batch
+
+        return checked
+
+    monkeypatch.setattr(repeats, "_later_rows", counted)
+    passage = " ".join(f"part{i}" for i in range(12))
+    texts = [f"{passage} {i % 40 * 104729} and {i % 40 * 7919} to the end of this made-up text" for i in range(160)]
+    found = {r[0]: tuple(r[1:]) for r in byte_repeats.remove_repeated_bytes(spark, folder_of(docs(texts).repartition(8))).collect()}
+    assert found == plain_bytes(texts)
+    assert made.value < len(texts)
+
+
 def test_repeated_ids_and_no_rows(spark, docs, folder_of):
     text = " ".join(f"w{i}" for i in range(40))
     rows = byte_repeats.remove_repeated_bytes(spark, folder_of(docs([text, text, text, None], ids=[4, 4, None, None]))).collect()
