@@ -7,8 +7,8 @@ windows always contain an equal chosen gram at the same place, and windows need
 comparing only where a gram recurs.
 
 1. A window holds at least half of the symbols that it has beside its gram on one
-   side, so count both half-extended grams. A bitmap of fixed size marks those that
-   recur; with many more texts it lets more through, never fewer.
+   side, so count both half-extended grams. A bitmap marks those that recur. It grows with
+   the texts up to a fixed size; with many more texts it lets more through, never fewer.
 2. Take each gram of which a side recurs with its context: all symbols of those windows
    around it that can recur and have no gram of a smaller hash. A context that its own task has already met in an earlier text is
    settled there, so a passage that fills a third of all texts costs one row a task.
@@ -36,6 +36,8 @@ from quoteflow.llm import symbols
 from quoteflow.llm.storage import checkpointed
 
 BITMAP_BITS = 28
+MOST_BITMAP_BITS = 31
+BYTES_PER_BIT = 12
 CODE_BITS = 40
 PART_BITS = 12
 REST_BITS = CODE_BITS - PART_BITS
@@ -144,47 +146,57 @@ def _gram_rows(rule: Rule) -> Callable:
     return rows
 
 
-def _recurring_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _recurring_bits(bitmap_bits: int) -> Callable:
     """For each part, a bit for every beginning of hashes in it: whether one of them occurs
     twice. The rows come sorted by part. One bit for each hash that a part can hold tells
     which came before, however many rows the part has."""
-    seen = np.zeros(1 << (REST_BITS - 6), np.uint64)
-    marked = np.zeros(1 << (BITMAP_BITS - PART_BITS), bool)
-    current, touched = -1, np.zeros(0, np.uint32)
-
-    def finished() -> pa.RecordBatch:
-        bits = np.packbits(marked, bitorder="little").tobytes()
-        return pa.RecordBatch.from_arrays([pa.array([int(current)]), pa.array([bits])], ["part", "bits"])
-
-    for batch in batches:
-        parts = batch.column(0).to_numpy()
-        starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(parts)]):
-            packed = b"".join(batch.column(1).slice(start, stop - start).to_pylist())
-            codes, counts = np.unique(np.frombuffer(packed, "<u4"), return_counts=True)
-            cells = codes >> np.uint32(6)
-            if parts[start] == current:
-                touched = slice(None)
-            else:
-                if current >= 0:
-                    yield finished()
-                seen[touched], marked[:] = 0, False
-                current, touched = parts[start], cells
-            again = codes[(counts > 1) | is_set(seen, codes.astype(np.uint64))]
-            marked[again >> np.uint32(CODE_BITS - BITMAP_BITS)] = True
-            first = np.flatnonzero(np.diff(cells.astype(np.int64), prepend=-1))
-            bits = np.uint64(1) << (codes & np.uint32(63)).astype(np.uint64)
-            seen[cells[first]] |= np.bitwise_or.reduceat(bits, first)
-    if current >= 0:
-        yield finished()
-
-
-def recurring(packed: DataFrame) -> np.ndarray:
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << (REST_BITS - 6), np.uint64)
+        marked = np.zeros(1 << (bitmap_bits - PART_BITS), bool)
+        current, touched = -1, np.zeros(0, np.uint32)
+
+        def finished() -> pa.RecordBatch:
+            bits = np.packbits(marked, bitorder="little").tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([int(current)]), pa.array([bits])], ["part", "bits"])
+
+        for batch in batches:
+            parts = batch.column(0).to_numpy()
+            starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
+            for start, stop in zip(starts, [*starts[1:], len(parts)]):
+                packed = b"".join(batch.column(1).slice(start, stop - start).to_pylist())
+                codes, counts = np.unique(np.frombuffer(packed, "<u4"), return_counts=True)
+                cells = codes >> np.uint32(6)
+                if parts[start] == current:
+                    touched = slice(None)
+                else:
+                    if current >= 0:
+                        yield finished()
+                    seen[touched], marked[:] = 0, False
+                    current, touched = parts[start], cells
+                again = codes[(counts > 1) | is_set(seen, codes.astype(np.uint64))]
+                marked[again >> np.uint32(CODE_BITS - bitmap_bits)] = True
+                first = np.flatnonzero(np.diff(cells.astype(np.int64), prepend=-1))
+                bits = np.uint64(1) << (codes & np.uint32(63)).astype(np.uint64)
+                seen[cells[first]] |= np.bitwise_or.reduceat(bits, first)
+        if current >= 0:
+            yield finished()
+
+    return rows
+
+
+def bits_for(texts: DataFrame) -> int:
+    """The size of the bitmap for these texts, as a power of two of bits: 256 MB at most."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(BITMAP_BITS, int(size / BYTES_PER_BIT).bit_length()), MOST_BITMAP_BITS)
+
+
+def recurring(packed: DataFrame, bits: int = BITMAP_BITS) -> np.ndarray:
     """A bitmap over beginnings of packed hashes in which every hash that occurs twice is marked."""
-    parts = packed.repartition("part").sortWithinPartitions("part").mapInArrow(_recurring_bits, "part long, bits binary").toArrow()
-    marked = np.zeros((1 << PART_BITS, 1 << (BITMAP_BITS - PART_BITS - 6)), np.uint64)
-    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
-        marked[part] = np.frombuffer(bits, np.uint64)
+    parts = packed.repartition("part").sortWithinPartitions("part").mapInArrow(_recurring_bits(bits), "part long, bits binary").toArrow()
+    marked = np.zeros((1 << PART_BITS, 1 << (bits - PART_BITS - 6)), np.uint64)
+    for part, found in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+        marked[part] = np.frombuffer(found, np.uint64)
     return marked.ravel()
 
 
@@ -204,7 +216,8 @@ def is_set(marked: np.ndarray, slot: np.ndarray) -> np.ndarray:
 
 def _recurs(marked: np.ndarray, grams: Grams) -> np.ndarray:
     """Whether the left and the right side of each gram are marked."""
-    return is_set(marked, grams.sides >> np.uint64(CODE_BITS - BITMAP_BITS)) & (grams.sides > 0)
+    bits = (64 * len(marked)).bit_length() - 1
+    return is_set(marked, grams.sides >> np.uint64(CODE_BITS - bits)) & (grams.sides > 0)
 
 
 _PACKED = "part long, codes binary"
@@ -511,7 +524,7 @@ def _crowd_spans(contexts: DataFrame, rule: Rule, kind: np.dtype) -> DataFrame:
 def repeated_spans(texts: DataFrame, rule: Rule, kind: type) -> DataFrame:
     """Spans of symbols covered by windows that also start earlier: place, text_key,
     start, stop. Spans of one text may touch or overlap. `texts` comes from `with_keys`."""
-    marked = texts.sparkSession.sparkContext.broadcast(recurring(texts.select("text").mapInArrow(_gram_rows(rule), _PACKED)))
+    marked = texts.sparkSession.sparkContext.broadcast(recurring(texts.select("text").mapInArrow(_gram_rows(rule), _PACKED), bits_for(texts)))
     crowds = crowded(texts, rule, marked)
     contexts = lambda of_crowds: texts.select("text", "place", "text_key").mapInArrow(_context_rows(rule, marked, crowds, of_crowds), _OPEN)
     spans = contexts(False).repartition("gram").sortWithinPartitions("gram", "place", "at").mapInArrow(_span_rows(rule, np.dtype(kind)), "place long, text_key int, start long, stop long")

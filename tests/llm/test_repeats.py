@@ -114,6 +114,16 @@ def test_equal_contexts_are_settled_before_their_windows_are_sorted(spark, docs,
     assert made.value < len(texts)
 
 
+def test_the_bitmap_grows_with_the_texts(spark, docs, folder_of, monkeypatch):
+    texts = made_texts(5)
+    rows = docs(texts)
+    monkeypatch.setattr(repeats, "BITMAP_BITS", 18)
+    monkeypatch.setattr(repeats, "BYTES_PER_BIT", 1 / 64)
+    size = sum(len((text or "").encode()) for text in texts)
+    assert 2 ** repeats.bits_for(rows) > 64 * size > 2**18
+    assert {r[0]: tuple(r[1:]) for r in byte_repeats.remove_repeated_bytes(spark, folder_of(rows)).collect()} == plain_bytes(texts)
+
+
 def test_repeated_ids_and_no_rows(spark, docs, folder_of):
     text = " ".join(f"w{i}" for i in range(40))
     rows = byte_repeats.remove_repeated_bytes(spark, folder_of(docs([text, text, text, None], ids=[4, 4, None, None]))).collect()
