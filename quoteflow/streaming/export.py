@@ -137,9 +137,11 @@ def start_file_export(spark: SparkSession, watched: str, target: str, overflow_d
     """Start the export; without ``every`` it drains the new files and stops.
 
     Each batch is written in ``parts`` part files. Options of the file source,
-    such as ``maxFilesPerTrigger``, bound a batch. A watched folder that does
-    not exist yet is created, so the export can be scheduled before the first
-    file lands.
+    such as ``maxFilesPerTrigger``, bound a batch. Each run lists the whole
+    watched folder; where many files land, ``cleanSource="archive"`` with a
+    ``sourceArchiveDir`` moves those already read out of it. A watched folder
+    that does not exist yet is created, so the export can be scheduled before
+    the first file lands.
     """
     fs.ensure_folder(spark, watched)
     fs.require_outside(spark, watched, target=target, overflow_dir=overflow_dir, checkpoint=checkpoint)

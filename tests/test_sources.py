@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quoteflow.session import for_many_files
 from quoteflow.sources import fs
 from quoteflow.sources.landing import csv_scan
 from quoteflow.sources.topics import Topic
@@ -64,3 +65,16 @@ def test_file_helpers(spark, scratch):
     assert fs.remove_files_with_prefix(spark, folder, "part-b000001-") == 1
     assert sorted(fs.list_names(spark, folder)) == ["_SUCCESS", "part-b000002-00000.csv"]
     assert fs.read_text(spark, f"{folder}/missing") is None and fs.data_bytes(spark, f"{scratch}/none") == 0
+
+
+def test_many_files_are_listed_by_few_tasks(spark, scratch):
+    context = spark.sparkContext
+    paths = [f"{scratch}/{k}.txt" for k in range(40 + context.defaultParallelism)]
+    for path in paths:
+        fs.write_text(spark, path, "x")
+    context.setJobGroup(scratch, "listing")
+    assert len(for_many_files(spark).read.text(paths).inputFiles()) == len(paths)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(s.numTasks <= context.defaultParallelism for s in stages)
