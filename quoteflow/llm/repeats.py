@@ -431,6 +431,27 @@ def _packed_windows(rule: Rule, kind: np.dtype) -> Callable:
     return rows
 
 
+def _can_recur(found: Windows, marked: np.ndarray) -> np.ndarray:
+    return is_set(marked, found.code >> np.uint64(64 - BITMAP_BITS)) | (found.code >> np.uint64(64 - CODE_BITS) == 0)
+
+
+def _meeting_rows(rule: Rule, kind: np.dtype, marked) -> Callable:
+    """The contexts with a window that can recur, each with the smallest hash of those windows.
+    Contexts that share a passage mostly have the same one, whatever stands before or after it."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _windows(batch.column(4), rule, kind)
+            twice = _can_recur(found, marked.value)
+            least = np.full(batch.num_rows, np.iinfo(np.uint64).max)
+            np.minimum.at(least, found.owner[twice], found.code[twice])
+            keep = np.zeros(batch.num_rows, bool)
+            keep[found.owner[twice]] = True
+            yield batch.append_column("least", pa.array(least.view(np.int64))).filter(pa.array(keep))
+
+    return rows
+
+
 def _window_rows(rule: Rule, kind: np.dtype, marked) -> Callable:
     """The windows that can recur and have no equal one before them in their batch. For each
     context, a row without hashes spans the windows that do have one."""
@@ -438,7 +459,7 @@ def _window_rows(rule: Rule, kind: np.dtype, marked) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _windows(batch.column(4), rule, kind)
-            twice = is_set(marked.value, found.code >> np.uint64(64 - BITMAP_BITS)) | (found.code >> np.uint64(64 - CODE_BITS) == 0)
+            twice = _can_recur(found, marked.value)
             owner, offset, code, check = (x[twice] for x in found)
             place, text_key, at, before = (batch.column(i).to_numpy() for i in range(4))
             begin = (at - before)[owner] + offset
@@ -497,15 +518,18 @@ def _later_rows(within_text: bool) -> Callable:
 def _crowd_spans(contexts: DataFrame, rule: Rule, kind: np.dtype) -> DataFrame:
     """Spans of contexts too many to compare in one task.
 
-    Most of their windows are unique, or have an equal one before them in their own batch,
-    as contexts are sorted by what they hold. The others are sorted over all tasks by hashes and place, so a window is a repeat if one
-    of the same hashes stands before it. A window that fills many tasks is split like any."""
+    Most of their windows are unique, or have an equal one before them in their own batch, as
+    contexts are sorted by a window that they share. The others are sorted over all tasks by
+    hashes and place, so a window is a repeat if one of the same hashes stands before it. A
+    window that fills many tasks is split like any."""
     contexts = checkpointed(contexts)
     unsettled = contexts.where("context IS NOT NULL")
     marked = contexts.sparkSession.sparkContext.broadcast(recurring(unsettled.select("context").mapInArrow(_packed_windows(rule, kind), _PACKED)))
-    order = ["gram", "context", "place"]
-    alike = unsettled.repartitionByRange(*order).sortWithinPartitions(*order)
-    met = checkpointed(alike.select("place", "text_key", "at", "before", "context").mapInArrow(_window_rows(rule, kind, marked), "place long, text_key int, at long, start long, stop long, code long, check long"))
+    columns = ["place", "text_key", "at", "before", "context"]
+    meeting = unsettled.select(columns).mapInArrow(_meeting_rows(rule, kind, marked), "place long, text_key int, at long, before int, context binary, least long")
+    order = ["least", "context", "place"]
+    alike = meeting.repartitionByRange(*order).sortWithinPartitions(*order)
+    met = checkpointed(alike.select(columns).mapInArrow(_window_rows(rule, kind, marked), "place long, text_key int, at long, start long, stop long, code long, check long"))
     columns = "place long, text_key int, at long, begin long, code long, check long"
     windows = met.where("code IS NOT NULL").select("place", "text_key", "at", F.col("start").alias("begin"), "code", "check")
     order = ["code", "check", "place", *(["begin"] if rule.within_text else [])]

@@ -114,6 +114,38 @@ def test_equal_contexts_are_settled_before_their_windows_are_sorted(spark, docs,
     assert made.value < len(texts)
 
 
+def test_windows_of_equal_passages_meet_before_they_are_sorted(spark, docs, folder_of, monkeypatch):
+    """Made-up texts with different beginnings, one common line and one of thirty endings."""
+    monkeypatch.setattr(repeats, "CROWD", 6)
+    made, later = spark.sparkContext.accumulator(0), repeats._later_rows
+
+    def counted(within_text):
+        rows = later(within_text)
+
+        def checked(batches):
+            for batch in rows(batches):
+                made.add(sum(at is not None for at in batch.column(2).to_pylist()))
+                yield batch
+
+        return checked
+
+    monkeypatch.setattr(repeats, "_later_rows", counted)
+    draw = random.Random(8)
+    line, endings = " ".join(f"part{i}" for i in range(7)), [f"{draw.getrandbits(150):x}" for _ in range(30)]
+    texts = [f"{draw.getrandbits(150):x} {line} {draw.choice(endings)}" for _ in range(600)]
+    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = {r[0]: tuple(r[1:]) for r in byte_repeats.remove_repeated_bytes(spark, folder_of(docs(texts).repartition(8))).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == plain_bytes(texts)
+    assert made.value < len(texts)
+
+
 def test_the_bitmap_grows_with_the_texts(spark, docs, folder_of, monkeypatch):
     texts = made_texts(5)
     rows = docs(texts)
